@@ -16,7 +16,7 @@ def top_rows(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """
     best = df.groupBy(*group).agg(F.max(value).alias("_best"))
     return (df.join(best, list(group))
-            .where(F.col(value) == F.col("_best")).drop("_best"))
+            .where(F.col(value) == F.col("_best")).select(*df.columns))
 
 
 def sort_with_position(df: DataFrame, keys: Sequence[str]) -> DataFrame:
