@@ -30,7 +30,8 @@ DENSE_LIMIT = 16_000_000
 
 
 def _describe(key) -> str:
-    return ", ".join(f"{k}={v!r}" for k, v in key.items())
+    plain = {k: (v.item() if hasattr(v, "item") else v) for k, v in key.items()}
+    return ", ".join(f"{k}={v!r}" for k, v in plain.items())
 
 
 def _factors(target: np.ndarray, current: np.ndarray) -> np.ndarray:

@@ -157,7 +157,9 @@ def fit_gross_to_net(df: DataFrame, base_in: str = "base_in", base_out: str = "b
     g = t - (in - out) is not 0, s = sign(g) * ceil(|g| / jump_scale); the
     inflow moves by +s if the Poisson log-likelihood of (in + s, out) at rates
     (a, b) beats that of (in, out - s) by more than 1e-9, else the outflow
-    moves by -s.
+    moves by -s.  With a zero base both moves can be impossible and the
+    outflow may then go negative; ``exact=True`` instead never lets the
+    outflow drop below 0 and takes as many steps as the net needs.
 
     The loop is a fold over a short array in the JVM (``aggregate``): the gap
     shrinks by a quarter per step, so ~80 steps close any gap below 1e10.
@@ -240,12 +242,14 @@ def apportion_flows(gross: DataFrame, shares: DataFrame, external: Sequence[str]
 
 def external_margins(components: DataFrame, od: DataFrame, year: int, first_year: int,
                      last_year: int, external: Sequence[str], jump_scale: float = 4.0,
-                     strata: Sequence[str] = STRATA) -> DataFrame:
+                     strata: Sequence[str] = STRATA, exact: bool = False) -> DataFrame:
     """Inflow, outflow and net margins of the zones in ``external``, which
-    publish no totals, inferred from the reporting zones' nets and past flows."""
+    publish no totals, inferred from the reporting zones' nets and past flows.
+    ``exact`` selects the gross-flow search that always meets the net without
+    negative flows (see ``fit_gross_to_net``)."""
     sums = block_sums(od, first_year, last_year, external, strata)
     inputs = gross_inputs(components, od, year, first_year, last_year, external, strata, sums)
-    gross = fit_gross_to_net(inputs, jump_scale=jump_scale)
+    gross = fit_gross_to_net(inputs, jump_scale=jump_scale, exact=exact)
     shares = member_shares(od, first_year, last_year, external, strata, sums)
     return apportion_flows(gross, shares, external, strata)
 

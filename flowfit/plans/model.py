@@ -7,12 +7,14 @@ shared work folder (``spark.checkpoint.dir``), one sub-folder per job.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowfit.operators import margins as M
 from flowfit.operators.history import CELL, STRATA, history_window
-from flowfit.operators.ipf import fit_diagnostics, fit_strata, fitted_cells
+from flowfit.operators.ipf import fit_diagnostics, fitted_cells
 from flowfit.operators.quality import (backtest_score, margin_totals_check as totals_check,
                                        rounding_impact as impact, seed_coverage_report as coverage)
 from flowfit.operators.reshape import tidy_components as tidy
@@ -139,6 +141,14 @@ def model_flows_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_model(spark, comp, od, P, job_dir(spark, "model_flows_sparse"))
 
 
+def model_flows_sparse_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship job with the exact gross-flow step: external margins
+    always meet the block's net without going negative, so strata whose
+    block has no past inflow (or outflow) can still be fitted."""
+    comp, od = _inputs(spark, data_dir)
+    return run_model(spark, comp, od, replace(P, exact_gross=True), job_dir(spark, "model_flows_sparse_exact"))
+
+
 def model_flows_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed profile: 2021 flows from the 2018-2020 mean seed."""
     comp = _wide_components(spark, data_dir)

@@ -42,6 +42,7 @@ class Profile:
     jump_scale: float = 4.0
     random_seed: int = 42
     external: tuple = EXTERNAL_ZONES
+    exact_gross: bool = False  # gross-flow search that never yields negative margins
 
     def for_year(self, year: int, history_years: int = 9) -> "Profile":
         """The same profile for another target year, from the
@@ -56,7 +57,8 @@ SMOOTHED = Profile("smoothed", 2021, 2018, 2020, "mean", 0.01, True, "counts", 4
 def model_margins(components: DataFrame, od: DataFrame, p: Profile) -> DataFrame:
     """Targets of the fit: reported margins plus modelled external margins,
     truncated to whole numbers, balanced for the smoothed profile."""
-    ext = external_margins(components, od, p.year, p.first_year, p.last_year, p.external, p.jump_scale)
+    ext = external_margins(components, od, p.year, p.first_year, p.last_year, p.external, p.jump_scale,
+                           exact=p.exact_gross)
     margins = build_margins(components, ext, p.year)
     return balance_margins(margins) if p.balance else margins
 
