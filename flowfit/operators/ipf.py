@@ -35,7 +35,8 @@ FIT_COLUMNS = [
 
 def fit_strata(aligned: DataFrame, mode: str = "proportions", seed_fill: float = 0.0,
                tol: float = 1e-10, max_iter: int = 150_000,
-               strata: Sequence[str] = STRATA, partitions: int | None = None) -> DataFrame:
+               strata: Sequence[str] = STRATA, partitions: int | None = None,
+               max_cells_per_task: int = 20_000_000) -> DataFrame:
     """Fit every stratum of an ``align_inputs`` table.
 
     Returns rows with ``kind='cell'`` (origin, destination, value > 0) and one
@@ -46,11 +47,35 @@ def fit_strata(aligned: DataFrame, mode: str = "proportions", seed_fill: float =
     The input is hash-partitioned on the strata into a fixed number of
     partitions: the work per stratum is CPU, not bytes, so adaptive coalescing
     by size would wrongly pack all strata into one task.
+
+    A stratum is fitted inside one task only if its matrix (origins x
+    destinations) has at most ``max_cells_per_task`` cells.  The sizes are
+    counted first (a small aggregate); larger strata are fitted by
+    join-and-aggregate sweeps across the cluster (``ipf_distributed``), which
+    needs a zero ``seed_fill``.
     """
     if mode not in ("counts", "proportions"):
         raise ValueError("mode must be 'counts' or 'proportions'")
     keys = list(strata)
     spark = aligned.sparkSession
+    sizes = aligned.groupBy(*keys).agg(
+        (F.count(F.when(F.col("kind") == "out", 1)) * F.count(F.when(F.col("kind") == "in", 1))).alias("_n"))
+    large = sizes.where(F.col("_n") > max_cells_per_task).select(*keys)
+    if large.limit(1).count() > 0:
+        if seed_fill != 0:
+            raise ValueError("strata above max_cells_per_task need a zero seed_fill")
+        from flowfit.operators.ipf_distributed import fit_distributed
+
+        big = fit_distributed(aligned.join(large, keys, "left_semi"), mode, tol, max_iter, keys)
+        rest = aligned.join(large, keys, "left_anti")
+        return _fit_grouped(rest, mode, seed_fill, tol, max_iter, keys, partitions).unionByName(big)
+    return _fit_grouped(aligned, mode, seed_fill, tol, max_iter, keys, partitions)
+
+
+def _fit_grouped(aligned: DataFrame, mode: str, seed_fill: float, tol: float, max_iter: int,
+                 keys: list[str], partitions: int | None) -> DataFrame:
+    """One stratum per task: NumPy sweeps inside ``applyInPandas``."""
+    spark = aligned.sparkSession
     if partitions is None:
         partitions = max(spark.sparkContext.defaultParallelism * 4, 1)
     key_fields = [aligned.schema[k] for k in keys]

@@ -142,3 +142,26 @@ def test_diagnostics_and_cells_from_one_fit(spark):
     assert fitted_cells(fit).count() == 4
     d = fit_diagnostics(fit).first()
     assert d["cells"] == 4 and d["converged"] and d["max_out_error"] < 1e-9
+
+
+@pytest.mark.parametrize("mode", ["counts", "proportions"])
+def test_distributed_agrees_with_per_task(spark, mode):
+    seed = [[1, 2, 0], [3, 1, 1], [0, 1, 2]]
+    outs = [10, 20, 30]
+    ins = [20, 20, 20] if mode == "counts" else [5, 10, 20]
+    rows = aligned_rows(seed, outs, ins) + aligned_rows([[1, 1], [1, 1]], [30, 70], [40, 60], age=1)
+    df = spark.createDataFrame(rows, SCHEMA)
+    grouped = fit_strata(df, mode, tol=1e-6, max_iter=4).collect()
+    spread = fit_strata(df, mode, tol=1e-6, max_iter=4, max_cells_per_task=5).collect()
+
+    def by_key(rs):
+        return {(r["age"], r["kind"], r["origin"], r["destination"]): r for r in rs}
+
+    g, d = by_key(grouped), by_key(spread)
+    assert g.keys() == d.keys()
+    for k, r in g.items():
+        if k[1] == "cell":
+            assert r["value"] == pytest.approx(d[k]["value"], rel=1e-9)
+        else:
+            assert (r["sweeps"], r["converged"], r["cells"]) == (d[k]["sweeps"], d[k]["converged"], d[k]["cells"])
+            assert r["max_out_error"] == pytest.approx(d[k]["max_out_error"], abs=1e-7)
