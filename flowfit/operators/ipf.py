@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from flowfit.operators import ipf_kernel
 from flowfit.operators.history import STRATA
+from flowfit.session import work_dir
 
 cloudpickle.register_pickle_by_value(ipf_kernel)
 
@@ -58,6 +59,10 @@ def fit_strata(aligned: DataFrame, mode: str = "proportions", seed_fill: float =
         raise ValueError("mode must be 'counts' or 'proportions'")
     keys = list(strata)
     spark = aligned.sparkSession
+    # The aligned input is bounded by zones squared per stratum; saving it in
+    # the shared folder lets the size check and the fit read it once computed.
+    work_dir(spark)
+    aligned = aligned.checkpoint(eager=True)
     sizes = aligned.groupBy(*keys).agg(
         (F.count(F.when(F.col("kind") == "out", 1)) * F.count(F.when(F.col("kind") == "in", 1))).alias("_n"))
     large = sizes.where(F.col("_n") > max_cells_per_task).select(*keys)

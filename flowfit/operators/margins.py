@@ -40,6 +40,7 @@ def residual_net(components: DataFrame, year: int, external: Sequence[str],
     rows = (components
             .where((F.col("year") == year) & (F.col("component") == NET)
                    & F.col("value").isNotNull() & ~F.col("zone").isin(list(external)))
+            .select("zone", *strata, "value")
             .distinct())
     return (rows.groupBy(*strata)
             .agg((-F.sum("value")).alias("target_net"))
