@@ -21,7 +21,8 @@ from flowfit.operators.reshape import tidy_components as tidy
 from flowfit.operators.rounding import integerise as round_whole, quantise as round_step
 from flowfit.operators.seed import align_inputs as align, build_seed_mean as seed_mean
 from flowfit.operators.seed import build_seed_sum as seed_sum
-from flowfit.plans.profiles import SMOOTHED, SPARSE, Profile, model_fit, model_margins, model_seed, run_model
+from flowfit.plans.profiles import (SMOOTHED, SPARSE, Profile, model_fit, model_inputs, model_margins,
+                                    model_seed, run_model)
 from flowfit.session import job_dir
 from flowfit.sources.staging import reuse_or_build, stage_table
 from flowfit.sources.tables import components, components_wide, od_history
@@ -97,7 +98,8 @@ def build_seed_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     comp, od = _inputs(spark, data_dir)
-    return align(model_seed(od, P), model_margins(comp, od, P))
+    seed, margins = model_inputs(spark, comp, od, P)
+    return align(seed, margins)
 
 
 def _fit(spark: SparkSession, data_dir: str, p: Profile, comp: DataFrame | None = None) -> DataFrame:

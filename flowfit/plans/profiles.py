@@ -21,6 +21,7 @@ from flowfit.operators.ipf import fit_strata
 from flowfit.operators.margins import balance_margins, build_margins, external_margins
 from flowfit.operators.rounding import quantise
 from flowfit.operators.seed import align_inputs, build_seed_mean, build_seed_sum, seed_grid_zones
+from flowfit.session import work_dir
 
 # Zones that appear in flows but publish no totals of their own.
 EXTERNAL_ZONES = ("X90000001", "X90000002")
@@ -69,12 +70,22 @@ def model_seed(od: DataFrame, p: Profile) -> DataFrame:
     return build_seed_mean(od, p.first_year, p.last_year, p.seed_fill)
 
 
+def model_inputs(spark: SparkSession, components: DataFrame, od: DataFrame, p: Profile,
+                 seed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Seed and margins of a profile, each computed once and saved in the
+    shared work folder: alignment reads both several times, and neither is
+    larger than zones squared per stratum."""
+    work_dir(spark)
+    margins = model_margins(components, od, p).checkpoint(eager=True)
+    seed = model_seed(od, p).checkpoint(eager=True) if seed is None else seed
+    return seed, margins
+
+
 def model_fit(spark: SparkSession, components: DataFrame, od: DataFrame, p: Profile,
               seed: DataFrame | None = None) -> DataFrame:
     """The raw fit (cells and per-stratum diagnostics, see ``fit_strata``)."""
     od = reject_null_keys(od, ["origin", "destination", "age", "sex", "year"], "history")
-    margins = model_margins(components, od, p)
-    seed = model_seed(od, p) if seed is None else seed
+    seed, margins = model_inputs(spark, components, od, p, seed)
     grid_o = grid_d = None
     if p.seed_fill > 0:
         grid_o, grid_d = seed_grid_zones(od, p.first_year, p.last_year)

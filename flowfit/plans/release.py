@@ -16,6 +16,8 @@ from flowfit.sources.tables import components, components_wide, od_history, rele
 from flowfit.sources.zipped import scan_zipped_csv as scan_release_zips, zip_csv_documents
 
 WIDE_SOURCE = "mid-2021 release"
+# Sex codes as they appear in the CSV text: 1 is female, 2 is male.
+SEX_CODES = {"1": "female", "2": "male"}
 
 # Columns of the mid-2022 CSV release and of the zipped 2019 and 2020
 # releases, in their published order.
@@ -55,7 +57,7 @@ def release_long(files: DataFrame) -> DataFrame:
     f = F.col("fields")
     return long.select(
         f["ladcode21"].alias("zone"), f["ladname21"].alias("zone_name"), f["country"].alias("country"),
-        f["age"].try_cast("int").alias("age"), recode(f["sex"].try_cast("int")).alias("sex"),
+        f["age"].try_cast("int").alias("age"), recode(F.trim(f["sex"]), SEX_CODES).alias("sex"),
         measure_year("_measure").alias("year"), measure_component("_measure").alias("component"),
         F.col("_value").try_cast("double").alias("value"), "source")
 
