@@ -65,8 +65,13 @@ def fit_strata(aligned: DataFrame, mode: str = "proportions", seed_fill: float =
     aligned = aligned.checkpoint(eager=True)
     sizes = aligned.groupBy(*keys).agg(
         (F.count(F.when(F.col("kind") == "out", 1)) * F.count(F.when(F.col("kind") == "in", 1))).alias("_n"))
+    counts = sizes.agg(F.count(F.lit(1)).alias("strata"),
+                       F.count(F.when(F.col("_n") > max_cells_per_task, 1)).alias("large")).first()
+    if partitions is None:
+        # one task per stratum at most: more would only schedule empty tasks
+        partitions = max(1, min(counts["strata"], spark.sparkContext.defaultParallelism * 4))
     large = sizes.where(F.col("_n") > max_cells_per_task).select(*keys)
-    if large.limit(1).count() > 0:
+    if counts["large"] > 0:
         if seed_fill != 0:
             raise ValueError("strata above max_cells_per_task need a zero seed_fill")
         from flowfit.operators.ipf_distributed import fit_distributed

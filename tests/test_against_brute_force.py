@@ -93,6 +93,7 @@ def test_flagship_fit_matches_plain_ipf(spark, data_root):
     aligned = con.execute(oracle_queries()["align_inputs"]).df()
     got = model.ipf_proportions(spark, data_dir).toPandas()
     fitted = {(r.origin, r.destination, r.age, r.sex): r.value for r in got.itertuples()}
+    diagnostics = {(r.age, r.sex): r for r in model.ipf_fit_diagnostics(spark, data_dir).toPandas().itertuples()}
     checked = 0
     for (age, sex), part in aligned.groupby(["age", "sex"]):
         if checked >= 12:
@@ -106,11 +107,58 @@ def test_flagship_fit_matches_plain_ipf(spark, data_root):
         for r in cells.itertuples():
             seed[oi[r.origin], di[r.destination]] = r.value
         out_m, in_m = outs.value.to_numpy(), ins.value.to_numpy()
-        x, _ = _dense_ipf(seed, out_m / out_m.sum(), in_m / in_m.sum(), 1e-10, 150_000)
+        x, sweeps = _dense_ipf(seed, out_m / out_m.sum(), in_m / in_m.sum(), 1e-10, 150_000)
         x = x / x.sum() * out_m.sum()
+        d = diagnostics[(age, sex)]
+        assert d.sweeps == sweeps and bool(d.converged) == (sweeps < 150_000)
+        assert d.cells == int((x > 0).sum())
+        assert d.max_out_error == pytest.approx(np.abs(x.sum(axis=1) - out_m).max(), abs=1e-6)
         for (o, i), (d, j) in ((a, b) for a in oi.items() for b in di.items()):
             expected = x[i, j]
             value = fitted.get((o, d, age, sex), 0.0)
             assert value == pytest.approx(expected, rel=1e-9, abs=1e-9)
         checked += 1
     assert checked == 12
+
+
+def test_flagship_laws(spark, data_root):
+    """Published flows against the unrounded fit: a subset of its cells,
+    multiples of 0.2 within 0.2 of it, and stratum totals as the rounding
+    rule states."""
+    data_dir = f"{data_root}/sf0.01"
+    published = model.model_flows_sparse(spark, data_dir).toPandas()
+    unrounded = model.ipf_proportions(spark, data_dir).toPandas()
+    key = ["origin", "destination", "age", "sex"]
+    merged = published.merge(unrounded, on=key, how="left", suffixes=("", "_fit"))
+    assert merged.value_fit.notna().all()
+    assert (published.year == 2023).all()
+    steps = merged.value * 5
+    assert np.allclose(steps, steps.round(), atol=1e-9)
+    assert ((merged.value - merged.value_fit).abs() <= 0.2 + 1e-9).all()
+    for (age, sex), part in unrounded.groupby(["age", "sex"]):
+        scaled = part.value.to_numpy() * 5
+        near = np.abs(scaled - np.round(scaled)) <= 1e-6
+        scaled = np.where(near, np.round(scaled), scaled)
+        floors = np.floor(scaled)
+        remainder = float((scaled - floors).sum())
+        expected = (floors.sum() + round(remainder)) / 5
+        got = published[(published.age == age) & (published.sex == sex)].value.sum()
+        assert got == pytest.approx(expected, abs=1e-6)
+
+
+def test_rounding_impact_matches_pandas(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    report = {(r.age, r.sex): r for r in model.rounding_impact(spark, data_dir).toPandas().itertuples()}
+    unrounded = model.ipf_proportions(spark, data_dir).toPandas()
+    published = model.model_flows_sparse(spark, data_dir).toPandas()
+    for (age, sex), before in unrounded.groupby(["age", "sex"]):
+        after = published[(published.age == age) & (published.sex == sex)]
+        r = report[(age, sex)]
+        assert r.rows_before == (before.value > 0).sum() and r.rows_after == len(after)
+        assert r.total_before == pytest.approx(before.value.sum()) and r.total_after == pytest.approx(after.value.sum())
+        change = 0.0
+        for side in ("origin", "destination"):
+            a = before.groupby(side).value.sum()
+            b = after.groupby(side).value.sum().reindex(a.index, fill_value=0.0)
+            change = max(change, float((a - b).abs().max()))
+        assert r.max_zone_change == pytest.approx(change, abs=1e-9)
