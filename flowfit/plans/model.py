@@ -7,6 +7,7 @@ shared work folder (``spark.checkpoint.dir``), one sub-folder per job.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -163,7 +164,11 @@ def model_flows_rolling_years(spark: SparkSession, data_dir: str) -> DataFrame:
     years before it; published flows of all years, partitioned by year."""
     comp, od = _inputs(spark, data_dir)
     root = job_dir(spark, "model_flows_rolling_years")
-    parts = [run_model(spark, comp, od, P.for_year(y), f"{root}/target={y}") for y in (2021, 2022, 2023)]
+    years = (2021, 2022, 2023)
+    # The three runs are independent: submitting them from separate threads
+    # lets the scheduler interleave their stages across the cluster.
+    with ThreadPoolExecutor(max_workers=len(years)) as pool:
+        parts = list(pool.map(lambda y: run_model(spark, comp, od, P.for_year(y), f"{root}/target={y}"), years))
     flows = parts[0].unionByName(parts[1]).unionByName(parts[2])
     stage_table(flows, f"{root}/flows", ["year"])
     return spark.read.parquet(f"{root}/flows").select(

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from flowfit.operators.seed import build_seed_mean, build_seed_sum
 from flowfit.plans.profiles import SMOOTHED, SPARSE, run_model
-from tests.test_margins import worked  # noqa: F401
 
 SMALL = replace(SMOOTHED, year=2021, first_year=2019, last_year=2020, external=("X", "Y"))
 SMALL_SPARSE = replace(SPARSE, year=2021, first_year=2019, last_year=2020, external=("X", "Y"))
 
 
-def test_seeds(worked):  # noqa: F811
+def test_seeds(worked):
     _, od = worked
     mean = {(r["origin"], r["destination"]): r["value"] for r in build_seed_mean(od, 2019, 2020).collect()}
     assert mean[("A", "B")] == 60 and mean[("B", "Y")] == 10
@@ -25,7 +24,7 @@ def test_seeds(worked):  # noqa: F811
 
 
 @pytest.mark.parametrize("profile,total,step", [(SMALL, 295, 0.1), (SMALL_SPARSE, 296, 0.2)])
-def test_whole_job(spark, worked, tmp_path, profile, total, step):  # noqa: F811
+def test_whole_job(spark, worked, tmp_path, profile, total, step):
     comp, od = worked
     flows = run_model(spark, comp, od, profile, str(tmp_path))
     rows = flows.collect()
