@@ -42,19 +42,45 @@ def _factors(target: np.ndarray, current: np.ndarray) -> np.ndarray:
 
 def _fit_dense(seed: np.ndarray, out_t: np.ndarray, in_t: np.ndarray, tol: float,
                max_iter: int):
-    x = seed.copy()
-    prev = np.empty_like(x)
+    """Dense sweeps on factor vectors: the table is x = diag(a) seed diag(b).
+
+    Scaling rows to their targets sets a = out / (seed @ b) and scaling
+    columns sets b = in / (a @ seed); a factor stays 0 once its row or column
+    has been emptied, exactly as when the table itself is rescaled.  A sweep
+    is two matrix-vector products.  The exact stopping test (largest cell
+    change below ``tol``) is evaluated only when a free lower bound allows it:
+    a row's total change, divided by its cells, bounds its largest cell
+    change from below.  Factors are folded into the seed before they can
+    overflow (margins that cannot be met push a and b apart).
+    """
+    s = seed.copy()
+    a = np.ones(s.shape[0])
+    b = np.ones(s.shape[1])
+    cells_per_row = np.maximum((s > 0).sum(axis=1), 1)
+    r = s @ b
     sweeps, converged = 0, False
     for sweeps in range(1, max_iter + 1):
-        np.copyto(prev, x)
-        x *= _factors(out_t, x.sum(axis=1))[:, None]
-        x *= _factors(in_t, x.sum(axis=0))[None, :]
-        np.subtract(x, prev, out=prev)
-        np.abs(prev, out=prev)
-        if prev.max(initial=0.0) < tol:
-            converged = True
-            break
-    return x, sweeps, converged
+        a_old, b_old = a, b
+        rows_old = a_old * r
+        a = np.zeros_like(a_old)
+        np.divide(out_t, r, out=a, where=(rows_old > 0) & (out_t > 0))
+        c = a @ s
+        cols = b_old * c
+        b = np.zeros_like(b_old)
+        np.divide(in_t, c, out=b, where=(cols > 0) & (in_t > 0))
+        r = s @ b
+        if (np.abs(a * r - rows_old) / cells_per_row).max(initial=0.0) < tol:
+            change = np.abs(np.outer(a, b) - np.outer(a_old, b_old))
+            change *= s
+            if change.max(initial=0.0) < tol:
+                converged = True
+                break
+        if a.max(initial=0.0) > 1e100 or b.max(initial=0.0) > 1e100:
+            s = a[:, None] * s * b[None, :]
+            a = (a > 0).astype(np.float64)
+            b = (b > 0).astype(np.float64)
+            r = s @ b
+    return a[:, None] * s * b[None, :], sweeps, converged
 
 
 def _fit_sparse(rows: np.ndarray, cols: np.ndarray, vals: np.ndarray, out_t: np.ndarray,
