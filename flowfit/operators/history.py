@@ -12,18 +12,21 @@ CELL = ("origin", "destination", "age", "sex")
 
 
 def history_window(od: DataFrame, first_year: int, last_year: int,
-                   year: str = "year", non_null: str | None = None) -> DataFrame:
+                   year: str = "year", non_null: str | None = None,
+                   distinct: bool = True) -> DataFrame:
     """Distinct history rows of ``first_year``..``last_year`` (both included).
 
     Copies of a row collapse to one.  ``distinct`` is a hash aggregate with a
     map-side partial step, so even a huge group of copies is reduced inside
     each map task before anything is shuffled.  With ``non_null`` set, rows
     whose value column is null are dropped first (pushed into the scan).
+    ``distinct=False`` is for a history that was staged de-duplicated
+    already: it saves a shuffle.
     """
     rows = od.where(F.col(year).between(first_year, last_year))
     if non_null:
         rows = rows.where(F.col(non_null).isNotNull())
-    return rows.distinct()
+    return rows.distinct() if distinct else rows
 
 
 def reject_null_keys(df: DataFrame, keys: Sequence[str], what: str) -> DataFrame:

@@ -48,7 +48,8 @@ def residual_net(components: DataFrame, year: int, external: Sequence[str],
 
 
 def block_sums(od: DataFrame, first_year: int, last_year: int,
-               external: Sequence[str], strata: Sequence[str] = STRATA) -> DataFrame:
+               external: Sequence[str], strata: Sequence[str] = STRATA,
+               distinct: bool = True) -> DataFrame:
     """Per stratum and year, each member's inflow and outflow sums.
 
     Only rows that touch the block are de-duplicated and shuffled: the filter
@@ -59,7 +60,7 @@ def block_sums(od: DataFrame, first_year: int, last_year: int,
     """
     members = list(external)
     touching = od.where(F.col("origin").isin(members) | F.col("destination").isin(members))
-    rows = history_window(touching, first_year, last_year, non_null="value")
+    rows = history_window(touching, first_year, last_year, non_null="value", distinct=distinct)
     aggs = []
     for i, zone in enumerate(members):
         aggs.append(F.sum(F.when(F.col("destination") == zone, F.col("value"))).alias(f"in_{i}"))
@@ -243,12 +244,13 @@ def apportion_flows(gross: DataFrame, shares: DataFrame, external: Sequence[str]
 
 def external_margins(components: DataFrame, od: DataFrame, year: int, first_year: int,
                      last_year: int, external: Sequence[str], jump_scale: float = 4.0,
-                     strata: Sequence[str] = STRATA, exact: bool = False) -> DataFrame:
+                     strata: Sequence[str] = STRATA, exact: bool = False,
+                     distinct: bool = True) -> DataFrame:
     """Inflow, outflow and net margins of the zones in ``external``, which
     publish no totals, inferred from the reporting zones' nets and past flows.
     ``exact`` selects the gross-flow search that always meets the net without
     negative flows (see ``fit_gross_to_net``)."""
-    sums = block_sums(od, first_year, last_year, external, strata)
+    sums = block_sums(od, first_year, last_year, external, strata, distinct)
     inputs = gross_inputs(components, od, year, first_year, last_year, external, strata, sums)
     gross = fit_gross_to_net(inputs, jump_scale=jump_scale, exact=exact)
     shares = member_shares(od, first_year, last_year, external, strata, sums)

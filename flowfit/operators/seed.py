@@ -12,22 +12,22 @@ from flowfit.operators.history import CELL, STRATA, history_window
 
 
 def build_seed_sum(od: DataFrame, first_year: int, last_year: int,
-                   cell: Sequence[str] = CELL) -> DataFrame:
+                   cell: Sequence[str] = CELL, distinct: bool = True) -> DataFrame:
     """Seed of the sparse profile: per observed cell, the sum of its non-null
     values over distinct history rows (0 if all are null).  Unobserved cells
     are structural zeros and are not listed."""
-    rows = history_window(od, first_year, last_year)
+    rows = history_window(od, first_year, last_year, distinct=distinct)
     return rows.groupBy(*cell).agg(sum_skip_nulls("value").alias("value"))
 
 
 def build_seed_mean(od: DataFrame, first_year: int, last_year: int, fill: float = 0.01,
-                    cell: Sequence[str] = CELL) -> DataFrame:
+                    cell: Sequence[str] = CELL, distinct: bool = True) -> DataFrame:
     """Seed of the smoothed profile: per observed cell, the mean of its rows
     (dividing by the rows present, not the years in the window); a cell with a
     null value gets ``fill``.  Every other cell of the grid (origins seen x
     destinations seen x strata seen, self-flows included) is implied to hold
     ``fill`` and is not listed."""
-    rows = history_window(od, first_year, last_year)
+    rows = history_window(od, first_year, last_year, distinct=distinct)
     return rows.groupBy(*cell).agg(F.coalesce(mean_strict("value"), F.lit(float(fill))).alias("value"))
 
 

@@ -25,7 +25,7 @@ from flowfit.operators.seed import build_seed_sum as seed_sum
 from flowfit.plans.profiles import (SMOOTHED, SPARSE, Profile, model_fit, model_inputs, model_margins,
                                     model_seed, run_model)
 from flowfit.session import job_dir
-from flowfit.sources.staging import reuse_or_build, stage_table
+from flowfit.sources.staging import read_staged, reuse_or_build, stage_distinct, stage_table
 from flowfit.sources.tables import components, components_wide, od_history
 
 WIDE_SOURCE = "mid-2021 release"
@@ -165,10 +165,16 @@ def model_flows_rolling_years(spark: SparkSession, data_dir: str) -> DataFrame:
     comp, od = _inputs(spark, data_dir)
     root = job_dir(spark, "model_flows_rolling_years")
     years = (2021, 2022, 2023)
+    # The history windows overlap, so the history is de-duplicated and staged
+    # once (partitioned by year); each run then prunes its nine years.
+    stage_distinct(od.where(F.col("year").between(min(years) - 9, max(years) - 1)), f"{root}/history", ["year"])
+    staged = read_staged(spark, f"{root}/history", od.schema)
     # The three runs are independent: submitting them from separate threads
     # lets the scheduler interleave their stages across the cluster.
     with ThreadPoolExecutor(max_workers=len(years)) as pool:
-        parts = list(pool.map(lambda y: run_model(spark, comp, od, P.for_year(y), f"{root}/target={y}"), years))
+        parts = list(pool.map(
+            lambda y: run_model(spark, comp, staged, replace(P.for_year(y), history_distinct=True),
+                                f"{root}/target={y}"), years))
     flows = parts[0].unionByName(parts[1]).unionByName(parts[2])
     stage_table(flows, f"{root}/flows", ["year"])
     return spark.read.parquet(f"{root}/flows").select(

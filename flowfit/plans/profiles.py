@@ -44,6 +44,7 @@ class Profile:
     random_seed: int = 42
     external: tuple = EXTERNAL_ZONES
     exact_gross: bool = False  # gross-flow search that never yields negative margins
+    history_distinct: bool = False  # the history given is de-duplicated already
 
     def for_year(self, year: int, history_years: int = 9) -> "Profile":
         """The same profile for another target year, from the
@@ -59,15 +60,16 @@ def model_margins(components: DataFrame, od: DataFrame, p: Profile) -> DataFrame
     """Targets of the fit: reported margins plus modelled external margins,
     truncated to whole numbers, balanced for the smoothed profile."""
     ext = external_margins(components, od, p.year, p.first_year, p.last_year, p.external, p.jump_scale,
-                           exact=p.exact_gross)
+                           exact=p.exact_gross, distinct=not p.history_distinct)
     margins = build_margins(components, ext, p.year)
     return balance_margins(margins) if p.balance else margins
 
 
 def model_seed(od: DataFrame, p: Profile) -> DataFrame:
+    distinct = not p.history_distinct
     if p.seed == "sum":
-        return build_seed_sum(od, p.first_year, p.last_year)
-    return build_seed_mean(od, p.first_year, p.last_year, p.seed_fill)
+        return build_seed_sum(od, p.first_year, p.last_year, distinct=distinct)
+    return build_seed_mean(od, p.first_year, p.last_year, p.seed_fill, distinct=distinct)
 
 
 def model_inputs(spark: SparkSession, components: DataFrame, od: DataFrame, p: Profile,

@@ -162,3 +162,18 @@ def test_rounding_impact_matches_pandas(spark, data_root):
             b = after.groupby(side).value.sum().reindex(a.index, fill_value=0.0)
             change = max(change, float((a - b).abs().max()))
         assert r.max_zone_change == pytest.approx(change, abs=1e-9)
+
+
+def test_rolling_years_match_single_runs(spark, data_root):
+    """The back series' 2023 rows equal the flagship's, and every year keeps
+    the flagship's laws (multiples of 0.2, positive)."""
+    data_dir = f"{data_root}/sf0.01"
+    rolling = model.model_flows_rolling_years(spark, data_dir).toPandas()
+    assert set(rolling.year) == {2021, 2022, 2023}
+    steps = rolling.value * 5
+    assert (rolling.value > 0).all() and np.allclose(steps, steps.round(), atol=1e-9)
+    flagship = model.model_flows_sparse(spark, data_dir).toPandas()
+    key = ["origin", "destination", "age", "sex"]
+    latest = rolling[rolling.year == 2023].merge(flagship, on=key, how="outer", suffixes=("", "_single"))
+    assert latest.value.notna().all() and latest.value_single.notna().all()
+    assert np.allclose(latest.value, latest.value_single, atol=1e-9)
