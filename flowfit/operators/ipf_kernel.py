@@ -85,17 +85,36 @@ def _fit_dense(seed: np.ndarray, out_t: np.ndarray, in_t: np.ndarray, tol: float
 
 def _fit_sparse(rows: np.ndarray, cols: np.ndarray, vals: np.ndarray, out_t: np.ndarray,
                 in_t: np.ndarray, tol: float, max_iter: int):
-    x = vals.astype(np.float64).copy()
+    """The same sweeps as ``_fit_dense`` on cell coordinates, for strata whose
+    dense matrix would be too large: sums are ``bincount`` over the cells."""
+    s = vals.astype(np.float64).copy()
     n_o, n_d = len(out_t), len(in_t)
+    a = np.ones(n_o)
+    b = np.ones(n_d)
+    cells_per_row = np.maximum(np.bincount(rows, minlength=n_o), 1)
+    r = np.bincount(rows, weights=s * b[cols], minlength=n_o)
     sweeps, converged = 0, False
     for sweeps in range(1, max_iter + 1):
-        prev = x.copy()
-        x *= _factors(out_t, np.bincount(rows, weights=x, minlength=n_o))[rows]
-        x *= _factors(in_t, np.bincount(cols, weights=x, minlength=n_d))[cols]
-        if np.abs(x - prev).max(initial=0.0) < tol:
-            converged = True
-            break
-    return x, sweeps, converged
+        a_old, b_old = a, b
+        rows_old = a_old * r
+        a = np.zeros_like(a_old)
+        np.divide(out_t, r, out=a, where=(rows_old > 0) & (out_t > 0))
+        c = np.bincount(cols, weights=a[rows] * s, minlength=n_d)
+        cols_now = b_old * c
+        b = np.zeros_like(b_old)
+        np.divide(in_t, c, out=b, where=(cols_now > 0) & (in_t > 0))
+        r = np.bincount(rows, weights=s * b[cols], minlength=n_o)
+        if (np.abs(a * r - rows_old) / cells_per_row).max(initial=0.0) < tol:
+            change = np.abs(a[rows] * b[cols] - a_old[rows] * b_old[cols]) * s
+            if change.max(initial=0.0) < tol:
+                converged = True
+                break
+        if a.max(initial=0.0) > 1e100 or b.max(initial=0.0) > 1e100:
+            s = a[rows] * s * b[cols]
+            a = (a > 0).astype(np.float64)
+            b = (b > 0).astype(np.float64)
+            r = np.bincount(rows, weights=s * b[cols], minlength=n_o)
+    return a[rows] * s * b[cols], sweeps, converged
 
 
 def fit_stratum(pdf: pd.DataFrame, key: dict, mode: str, seed_fill: float, tol: float,

@@ -165,3 +165,20 @@ def test_distributed_agrees_with_per_task(spark, mode):
         else:
             assert (r["sweeps"], r["converged"], r["cells"]) == (d[k]["sweeps"], d[k]["converged"], d[k]["cells"])
             assert r["max_out_error"] == pytest.approx(d[k]["max_out_error"], abs=1e-7)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.integers(0, 10_000), st.floats(0.2, 0.9))
+def test_sparse_and_dense_sweeps_agree(seed, density):
+    from flowfit.operators.ipf_kernel import _fit_dense, _fit_sparse
+    rng = np.random.default_rng(seed)
+    n_o, n_d = rng.integers(2, 12, size=2)
+    s = np.where(rng.random((n_o, n_d)) < density, rng.random((n_o, n_d)) * 10, 0.0)
+    out_t = rng.random(n_o) * (rng.random(n_o) > 0.1)
+    in_t = rng.random(n_d) * (rng.random(n_d) > 0.1)
+    out_t, in_t = out_t / max(out_t.sum(), 1e-12), in_t / max(in_t.sum(), 1e-12)
+    dense, sweeps_d, conv_d = _fit_dense(s, out_t, in_t, 1e-10, 3000)
+    r, c = np.nonzero(s)
+    sparse, sweeps_s, conv_s = _fit_sparse(r, c, s[r, c], out_t, in_t, 1e-10, 3000)
+    assert (sweeps_d, conv_d) == (sweeps_s, conv_s)
+    assert np.allclose(dense[r, c], sparse, rtol=1e-9, atol=1e-12)
