@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flowfit.operators import margins as M
 from flowfit.operators.history import CELL, STRATA, history_window
 from flowfit.operators.ipf import fit_diagnostics, fitted_cells
-from flowfit.operators.quality import (backtest_score, margin_totals_check as totals_check,
+from flowfit.operators.quality import (backtest_score, margin_drift as drift, margin_totals_check as totals_check,
                                        rounding_impact as impact, seed_coverage_report as coverage)
 from flowfit.operators.reshape import tidy_components as tidy
 from flowfit.operators.rounding import integerise as round_whole, quantise as round_step
@@ -209,6 +209,19 @@ def rounding_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact(unrounded, published)
 
 
+def published_margin_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone of the flagship: target margins, fitted and published gross
+    flows, the fit's error and the change that rounding makes."""
+    comp, od = _inputs(spark, data_dir)
+    root = job_dir(spark, "published_margin_drift")
+    seed, margins = model_inputs(spark, comp, od, P)
+    model_fit(spark, comp, od, P, seed).write.mode("overwrite").partitionBy("kind").parquet(f"{root}/fit")
+    unrounded = spark.read.parquet(f"{root}/fit").where(F.col("kind") == "cell").select(*CELL, "value")
+    published = round_step(unrounded, "value", CELL, STRATA, min_fraction=P.min_fraction,
+                           random_seed=P.random_seed)
+    return drift(margins, unrounded, published)
+
+
 def reuse_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship seed, reused from the work folder when it is complete and
     was built from the same inputs and parameters."""

@@ -177,3 +177,25 @@ def test_rolling_years_match_single_runs(spark, data_root):
     latest = rolling[rolling.year == 2023].merge(flagship, on=key, how="outer", suffixes=("", "_single"))
     assert latest.value.notna().all() and latest.value_single.notna().all()
     assert np.allclose(latest.value, latest.value_single, atol=1e-9)
+
+
+def test_published_margin_drift_matches_pandas(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    report = model.published_margin_drift(spark, data_dir).toPandas()
+    margins = model.build_margins(spark, data_dir).toPandas()
+    unrounded = model.ipf_proportions(spark, data_dir).toPandas()
+    published = model.model_flows_sparse(spark, data_dir).toPandas()
+    age, sex = 30, "female"
+    part = report[(report.age == age) & (report.sex == sex)].set_index(["zone", "direction"])
+    m = margins[(margins.age == age) & (margins.sex == sex)]
+    t_out = m[m.direction == "out"].value.sum()
+    t_in = m[m.direction == "in"].value.sum()
+    for r in m.itertuples():
+        target = r.value * t_out / t_in if r.direction == "in" else r.value
+        assert part.loc[(r.zone, r.direction), "target"] == pytest.approx(target)
+    for frame, column in ((unrounded, "fitted"), (published, "published")):
+        f = frame[(frame.age == age) & (frame.sex == sex)]
+        for side, direction in (("origin", "out"), ("destination", "in")):
+            for zone, total in f.groupby(side).value.sum().items():
+                assert part.loc[(zone, direction), column] == pytest.approx(total)
+    assert np.allclose(part.fit_error, part.fitted - part.target)
