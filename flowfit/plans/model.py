@@ -22,13 +22,12 @@ from flowfit.operators.reshape import tidy_components as tidy
 from flowfit.operators.rounding import integerise as round_whole, quantise as round_step
 from flowfit.operators.seed import align_inputs as align, build_seed_mean as seed_mean
 from flowfit.operators.seed import build_seed_sum as seed_sum
-from flowfit.plans.profiles import (SMOOTHED, SPARSE, Profile, model_fit, model_inputs, model_margins,
+from flowfit.plans.profiles import (SMOOTHED, SPARSE, WIDE_SOURCE, Profile, model_fit, model_inputs, model_margins,
                                     model_seed, run_model)
 from flowfit.session import job_dir
 from flowfit.sources.staging import read_staged, reuse_or_build, stage_distinct, stage_table
 from flowfit.sources.tables import components, components_wide, od_history
 
-WIDE_SOURCE = "mid-2021 release"
 P = SPARSE
 
 

@@ -25,6 +25,8 @@ from flowfit.session import work_dir
 
 # Zones that appear in flows but publish no totals of their own.
 EXTERNAL_ZONES = ("X90000001", "X90000002")
+# Source tag of the wide mid-2021 release of components of change.
+WIDE_SOURCE = "mid-2021 release"
 
 
 @dataclass(frozen=True)

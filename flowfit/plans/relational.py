@@ -18,11 +18,9 @@ from flowfit.operators.reshape import (
     WIDE_IDS, complete_grid as grid_of, expand_struct as spread, pivot_wide as pivot,
     tidy_components as tidy, unpivot_except as melt_except, unpivot_named as melt_named)
 from flowfit.operators.tables import sort_with_position, top_rows
-from flowfit.plans.profiles import EXTERNAL_ZONES, SPARSE
+from flowfit.plans.profiles import EXTERNAL_ZONES, SPARSE, WIDE_SOURCE
 from flowfit.sources.tables import components, components_wide, od_history
 
-# Source tag of the wide mid-2021 release.
-WIDE_SOURCE = "mid-2021 release"
 
 
 def filter_equal(spark: SparkSession, data_dir: str) -> DataFrame:

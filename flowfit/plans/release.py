@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from flowfit.functions.scalars import measure_component, measure_year, recode
 from flowfit.operators.reshape import tidy_components as tidy
+from flowfit.plans.profiles import WIDE_SOURCE
 from flowfit.session import job_dir
 from flowfit.sources.csv import (INT_COLUMNS, TEXT_COLUMNS, csv_fields, read_published_csv,
                                  release_csv_documents, scan_csv as scan_release_csv, sink_csv as write_csv)
@@ -15,7 +16,6 @@ from flowfit.sources.staging import read_staged, stage_distinct, stage_table as
 from flowfit.sources.tables import components, components_wide, od_history, release_files
 from flowfit.sources.zipped import scan_zipped_csv as scan_release_zips, zip_csv_documents
 
-WIDE_SOURCE = "mid-2021 release"
 # Sex codes as they appear in the CSV text: 1 is female, 2 is male.
 SEX_CODES = {"1": "female", "2": "male"}
 
