@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 from flowfit.plans import model, release
-from flowfit.sql import oracle_queries
+from flowfit.plans.sql import oracle_queries
 
 IDS = ("ladcode21", "ladname21", "country", "sex", "age")
 

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from flowfit.plans import checks, model, relational, release, streams
-from flowfit.sql import oracle_queries
+from flowfit.plans.sql import oracle_queries
 from tests.compare import assert_same
 
 QUERIES = {
