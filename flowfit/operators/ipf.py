@@ -37,7 +37,7 @@ FIT_COLUMNS = [
 def fit_strata(aligned: DataFrame, mode: str = "proportions", seed_fill: float = 0.0,
                tol: float = 1e-10, max_iter: int = 150_000,
                strata: Sequence[str] = STRATA, partitions: int | None = None,
-               max_cells_per_task: int = 20_000_000) -> DataFrame:
+               max_cells_per_task: int = 8_000_000) -> DataFrame:
     """Fit every stratum of an ``align_inputs`` table.
 
     Returns rows with ``kind='cell'`` (origin, destination, value > 0) and one
@@ -50,7 +50,9 @@ def fit_strata(aligned: DataFrame, mode: str = "proportions", seed_fill: float =
     by size would wrongly pack all strata into one task.
 
     A stratum is fitted inside one task only if its matrix (origins x
-    destinations) has at most ``max_cells_per_task`` cells.  The sizes are
+    destinations) has at most ``max_cells_per_task`` cells: the task holds the
+    stratum's rows as a pandas frame (zone names as strings) and a dense
+    matrix, about 1-2 GB at the default of 8 million cells.  The sizes are
     counted first (a small aggregate); larger strata are fitted by
     join-and-aggregate sweeps across the cluster (``ipf_distributed``), which
     needs a zero ``seed_fill``.
