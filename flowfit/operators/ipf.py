@@ -84,15 +84,34 @@ def fit_strata(aligned: DataFrame, mode: str = "proportions", seed_fill: float =
     return _fit_grouped(aligned, mode, seed_fill, tol, max_iter, keys, partitions)
 
 
+def _zone_codes(aligned: DataFrame) -> DataFrame:
+    """Distinct zone names with a unique 64-bit code, saved once so that the
+    codes stay the same wherever the table is read.  The Python tasks then
+    carry integers instead of strings (8 bytes a cell instead of a Python
+    string object)."""
+    zones = (aligned.select(F.col("origin").alias("zone"))
+             .union(aligned.select(F.col("destination").alias("zone")))
+             .where(F.col("zone").isNotNull()).distinct())
+    return zones.withColumn("code", F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
 def _fit_grouped(aligned: DataFrame, mode: str, seed_fill: float, tol: float, max_iter: int,
                  keys: list[str], partitions: int | None) -> DataFrame:
     """One stratum per task: NumPy sweeps inside ``applyInPandas``."""
     spark = aligned.sparkSession
     if partitions is None:
         partitions = max(spark.sparkContext.defaultParallelism * 4, 1)
+    codes = _zone_codes(aligned)
+    origin_codes = codes.select(F.col("zone").alias("origin"), F.col("code").alias("_o"))
+    dest_codes = codes.select(F.col("zone").alias("destination"), F.col("code").alias("_d"))
+    extra = [c for c in aligned.columns if c not in ("kind", "origin", "destination", "value", *keys)]
+    coded = (aligned.join(origin_codes, "origin", "left").join(dest_codes, "destination", "left")
+             .select("kind", F.coalesce("_o", F.lit(-1)).alias("origin"),
+                     F.coalesce("_d", F.lit(-1)).alias("destination"), *keys, "value", *extra))
     key_fields = [aligned.schema[k] for k in keys]
+    coded_columns = [(n, T.LongType() if n in ("origin", "destination") else t) for n, t in FIT_COLUMNS]
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in key_fields]
-                          + [T.StructField(n, t, True) for n, t in FIT_COLUMNS])
+                          + [T.StructField(n, t, True) for n, t in coded_columns])
     names = [f.name for f in schema.fields]
     params = dict(mode=mode, seed_fill=float(seed_fill), tol=float(tol), max_iter=int(max_iter))
 
@@ -103,8 +122,13 @@ def _fit_grouped(aligned: DataFrame, mode: str, seed_fill: float, tol: float, ma
                 result[name] = None
         return result[names]
 
-    return (aligned.repartition(partitions, *keys)
-            .groupBy(*keys).applyInPandas(fit_group, schema))
+    fitted = (coded.repartition(partitions, *keys)
+              .groupBy(*keys).applyInPandas(fit_group, schema))
+    origin_names = codes.select(F.col("code").alias("origin"), F.col("zone").alias("_origin"))
+    dest_names = codes.select(F.col("code").alias("destination"), F.col("zone").alias("_destination"))
+    return (fitted.join(origin_names, "origin", "left").join(dest_names, "destination", "left")
+            .select(*keys, "kind", F.col("_origin").alias("origin"), F.col("_destination").alias("destination"),
+                    *[n for n, _ in FIT_COLUMNS[3:]]))
 
 
 def fitted_cells(fit: DataFrame, strata: Sequence[str] = STRATA) -> DataFrame:

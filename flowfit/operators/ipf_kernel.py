@@ -199,18 +199,32 @@ def fit_stratum(pdf: pd.DataFrame, key: dict, mode: str, seed_fill: float, tol:
         "kind": np.array(["cell"] * n + ["stat"], dtype=object),
         "origin": np.append(origins[nz_r].astype(object), None),
         "destination": np.append(dests[nz_c].astype(object), None),
-        "value": np.append(fitted, np.nan),
+        "value": _with_null(np.append(fitted, 0.0), n),
         "sweeps": pd.array([None] * n + [sweeps], dtype="Int32"),
         "converged": pd.array([None] * n + [converged], dtype="boolean"),
         "cells": pd.array([None] * n + [n], dtype="Int64"),
-        "max_out_error": np.append(np.full(n, np.nan), out_err),
-        "max_in_error": np.append(np.full(n, np.nan), in_err),
+        "max_out_error": _only_last(out_err, n),
+        "max_in_error": _only_last(in_err, n),
     })
     for k, v in key.items():
         result[k] = v
     return result
 
 
+def _with_null(values: np.ndarray, at: int):
+    """A nullable float column that is null at one position."""
+    mask = np.zeros(len(values), dtype=bool)
+    mask[at] = True
+    return pd.arrays.FloatingArray(values.astype(np.float64), mask)
+
+
+def _only_last(value: float, n: int):
+    """A nullable float column of n nulls followed by ``value``."""
+    mask = np.ones(n + 1, dtype=bool)
+    mask[n] = False
+    return pd.arrays.FloatingArray(np.append(np.zeros(n), value), mask)
+
+
 def _empty() -> pd.DataFrame:
     return pd.DataFrame({c: [] for c in ("kind", "origin", "destination", "value", "sweeps",
                                           "converged", "cells", "max_out_error", "max_in_error")})
