@@ -199,3 +199,46 @@ def test_published_margin_drift_matches_pandas(spark, data_root):
             for zone, total in f.groupby(side).value.sum().items():
                 assert part.loc[(zone, direction), column] == pytest.approx(total)
     assert np.allclose(part.fit_error, part.fitted - part.target)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_scan_csv_rows_match_python_parse(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    got = sorted((tuple(r) for r in release.scan_csv(spark, data_dir).collect()), key=repr)
+    expected = []
+    for name, member, text in _documents(data_dir):
+        if member is not None:
+            continue
+        for row in _parse(text):
+            values = []
+            for col in release.CSV_COLUMNS:
+                v = row.get(col)
+                if v is None or col in ("ladcode21", "ladname21", "country"):
+                    values.append(v)
+                elif col in ("sex", "age"):
+                    values.append(int(v))
+                else:
+                    values.append(float(v))
+            expected.append((name, *values))
+    assert got == sorted(expected, key=repr)
+
+
+def test_scan_zipped_rows_match_python_parse(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    got = sorted((tuple(r) for r in release.scan_zipped_csv(spark, data_dir).collect()), key=repr)
+    expected = []
+    for name, member, text in _documents(data_dir):
+        if member is None:
+            continue
+        for row in _parse(text):
+            values = []
+            for col in release.ZIP_COLUMNS:
+                v = row.get(col)
+                if v is None or col in ("ladcode21", "ladname21", "country"):
+                    values.append(v)
+                elif col in ("sex", "age"):
+                    values.append(int(v))
+                else:
+                    values.append(float(v))
+            expected.append((name, member, *values))
+    assert got == sorted(expected, key=repr)
