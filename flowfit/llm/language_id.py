@@ -14,6 +14,8 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,18 +27,32 @@ from flowfit.llm.common import saved
 WORD = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 16
 CHAIN = 64
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
+LETTERS_AT_ONCE = 2_000_000
 UNKNOWN = "und"
 
 
+@lru_cache(maxsize=1 << 18)
+def _bucket(name: str) -> int:
+    return zlib.crc32(name.encode("utf-8", "surrogatepass")) % BUCKETS
+
+
 def word_features(word: str, lexicon: frozenset[str]) -> list[int]:
-    """Hashed features of a lower-case word."""
+    """Hashed features of a lower-case word: its ends, the pairs and triples
+    of characters inside it, and the word itself if it is in the lexicon."""
     marked = f"<{word}>"
-    names = {"p" + word[:2], "p" + word[:3], "s" + word[-2:], "s" + word[-3:], "s" + word[-4:]}
-    names.update(marked[k:k + n] for n in (2, 3) for k in range(len(marked) - n + 1))
+    names = ["p" + word[:2], "p" + word[:3], "s" + word[-2:], "s" + word[-3:], "s" + word[-4:],
+             *map("".join, zip(marked, marked[1:])), *map("".join, zip(marked, marked[1:], marked[2:]))]
     if word in lexicon:
-        names.add("w" + word)
-    return [zlib.crc32(n.encode("utf-8", "surrogatepass")) % BUCKETS for n in names]
+        names.append("w" + word)
+    return list(map(_bucket, dict.fromkeys(names)))
+
+
+def word_scores(words: list[str], lexicon: frozenset[str], weights: np.ndarray) -> np.ndarray:
+    """Summed feature weights of each word for each language."""
+    features = [word_features(w, lexicon) for w in words]
+    first = np.cumsum([0, *map(len, features)])[:-1]
+    return np.add.reduceat(weights[np.fromiter(chain.from_iterable(features), np.int64)], first)
 
 
 def posteriors(emission: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +110,7 @@ def fit(chains: list[tuple[list[str], list[int]]], languages: int, lexicon_size:
             scale_t += slope_t ** 2
             weights[rows] += 0.2 * slope / np.sqrt(scale[rows])
             transition += 0.1 * slope_t / np.sqrt(scale_t)
-    return lexicon, weights.astype(np.float32), transition
+    return lexicon, weights.astype(np.float32), transition.astype(np.float32)
 
 
 def training_chains(examples: pd.DataFrame, languages: list[str], length: int, chains: int = 6_000):
@@ -126,9 +142,9 @@ def sample_runs(docs: DataFrame, max_per_language: int, length: int) -> pd.DataF
     ids = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang")
     share = saved(ids.groupBy("lang").agg((F.lit(2.0 * max_per_language) / F.count(F.lit(1))).alias("share")))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("share") * (1 << 20)
-    return (docs.where(F.col("text").isNotNull()).join(F.broadcast(share), "lang").where(drawn)
-            .select("lang", F.pandas_udf(run, "array<string>")("text").alias("words"))
-            .where(F.size("words") > 0).toPandas())
+    runs = (docs.where(F.col("text").isNotNull()).join(F.broadcast(share), "lang").where(drawn)
+            .select("lang", F.pandas_udf(run, "array<string>")("text").alias("words")).toPandas())
+    return runs[runs["words"].map(len) > 0]
 
 
 def document_languages(docs: DataFrame, examples: DataFrame, max_per_language: int = 2_000) -> DataFrame:
@@ -152,14 +168,17 @@ def document_languages(docs: DataFrame, examples: DataFrame, max_per_language: i
         number, table = {}, np.zeros((CACHED_WORDS, len(languages)), np.float32)
 
         def emissions(words: list[str]) -> np.ndarray:
-            if len(number) + len(words) > CACHED_WORDS:
-                number.clear()
-            if len(words) > CACHED_WORDS:
-                return np.concatenate([emissions(words[k:k + CACHED_WORDS]) for k in range(0, len(words), CACHED_WORDS)])
-            for word in set(words) - number.keys():
-                table[len(number)] = weights[word_features(word, lexicon)].sum(0)
-                number[word] = len(number)
-            return table[[number[w] for w in words]]
+            new = [w for w in dict.fromkeys(words) if w not in number]
+            if len(number) + len(new) > CACHED_WORDS:
+                if number:
+                    number.clear()
+                    return emissions(words)
+                half = len(words) // 2
+                return np.concatenate([emissions(words[:half]), emissions(words[half:])])
+            if new:
+                table[len(number):len(number) + len(new)] = word_scores(new, lexicon, weights)
+                number.update(zip(new, range(len(number), len(number) + len(new))))
+            return table[np.fromiter(map(number.__getitem__, words), np.int64, len(words))]
 
         def predict(texts: list[str | None]) -> tuple[list[str], list[float]]:
             words = [WORD.findall((t or "").lower()) for t in texts]
@@ -181,8 +200,8 @@ def document_languages(docs: DataFrame, examples: DataFrame, max_per_language: i
                     np.clip(share.max(1), 0, 1).tolist())
 
         for pdf in batches:
-            for start in range(0, len(pdf), 500):
-                part = pdf.iloc[start:start + 500]
+            letters = pdf["text"].str.len().fillna(0).astype("int64").cumsum()
+            for _, part in pdf.groupby(letters // LETTERS_AT_ONCE):
                 named, score = predict(part["text"].tolist())
                 yield pd.DataFrame({"doc_id": part["doc_id"], "lang_pred": named, "score": score})
 
