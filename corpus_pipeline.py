@@ -14,8 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from flowfit.llm import decontamination, exact_dedup, mixing, preference_ranking, simhash
+from flowfit.llm.common import id_remainder, saved
 from flowfit.llm.queries import QUALITY_FOLD
-from flowfit.llm.common import id_remainder
 from flowfit.session import work_dir
 from flowfit.sources.tables import read_table
 
@@ -34,8 +34,15 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one of identical documents."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where("doc_id != keep_id"))
+    """Keep one of identical documents, also of rows that repeat an id; only
+    rows without an id, which nothing tells apart, all stay."""
+    lost = saved(exact_dedup.exact_duplicates(docs).where("not kept and doc_id is not null"))
+    repeated = lost.where("doc_id = keep_id").select("doc_id").distinct()
+    kept = _without(docs, lost.where("doc_id != keep_id"))
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return _without(kept, repeated).unionByName(once)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -23,13 +23,13 @@ def _lines(text: Column) -> Column:
 
 def _window_hashes(text: Column) -> Column:
     """Two 64-bit hashes for every window of lines, null for blank windows;
-    white space around a line doesn't count."""
+    spaces around a line don't count."""
     def at(lines: Column, i: Column) -> Column:
         window = F.slice(lines, i, WINDOW)
         blank = F.array_join(window, "") == ""
         return F.when(~blank, F.struct(F.xxhash64(window).alias("a"), F.xxhash64(F.lit(1), window).alias("b")))
 
-    return let(F.transform(_lines(text), F.trim), lambda lines: F.when(
+    return let(F.transform(_lines(text), lambda line: F.trim(line)), lambda lines: F.when(
         F.size(lines) >= WINDOW, F.transform(F.sequence(F.lit(1), F.size(lines) - WINDOW + 1), lambda i: at(lines, i))))
 
 
