@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STRATA = ("age", "sex")
@@ -29,18 +29,21 @@ def history_window(od: DataFrame, first_year: int, last_year: int,
     return rows.distinct() if distinct else rows
 
 
-def reject_null_keys(df: DataFrame, keys: Sequence[str], what: str) -> DataFrame:
-    """Fail at run time, naming the offending row, if a key column is null.
+def reject_bad_rows(df: DataFrame, keys: Sequence[str], what: str, value: str = "value",
+                    signed: Column | None = None) -> DataFrame:
+    """Fail at run time, naming the row's keys (its stratum among them), if a
+    key is null or ``value`` is NaN or negative.  Where ``signed`` holds, a
+    value may be negative.  Null values pass.
 
-    ``raise_error`` runs inside the generated code, so the check costs one
-    comparison per row and no extra pass over the data.
+    ``raise_error`` runs inside the generated code and sits in the value
+    column alone, so the check needs no extra pass and filters on the keys
+    still reach the scan.
     """
-    cond = None
-    for k in keys:
-        c = F.col(k).isNull()
-        cond = c if cond is None else (cond | c)
-    message = F.concat(F.lit(f"{what}: null key in row "),
-                       F.to_json(F.struct(*[F.col(k) for k in keys])))
-    first = keys[0]
-    return df.withColumn(first, F.when(cond, F.raise_error(message).cast(df.schema[first].dataType))
-                         .otherwise(F.col(first)))
+    missing = F.array_contains(F.array(*[F.col(k).isNull() for k in keys]), True)
+    negative = F.col(value) < 0
+    if signed is not None:
+        negative = negative & ~signed
+    message = F.concat(F.lit(f"{what}: null key, NaN or negative value in row "), F.to_json(F.struct(*keys, value)))
+    bad = missing | F.coalesce(F.isnan(value) | negative, F.lit(False))
+    return df.withColumn(value, F.when(bad, F.raise_error(message).cast(df.schema[value].dataType))
+                         .otherwise(F.col(value)))

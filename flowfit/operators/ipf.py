@@ -37,7 +37,7 @@ FIT_COLUMNS = [
 def fit_strata(aligned: DataFrame, mode: str = "proportions", seed_fill: float = 0.0,
                tol: float = 1e-10, max_iter: int = 150_000,
                strata: Sequence[str] = STRATA, partitions: int | None = None,
-               max_cells_per_task: int = 8_000_000) -> DataFrame:
+               max_cells_per_task: int = 20_000_000) -> DataFrame:
     """Fit every stratum of an ``align_inputs`` table.
 
     Returns rows with ``kind='cell'`` (origin, destination, value > 0) and one
@@ -49,13 +49,12 @@ def fit_strata(aligned: DataFrame, mode: str = "proportions", seed_fill: float =
     partitions: the work per stratum is CPU, not bytes, so adaptive coalescing
     by size would wrongly pack all strata into one task.
 
-    A stratum is fitted inside one task only if its matrix (origins x
-    destinations) has at most ``max_cells_per_task`` cells: the task holds the
-    stratum's rows as a pandas frame (zone names as strings) and a dense
-    matrix, about 1-2 GB at the default of 8 million cells.  The sizes are
-    counted first (a small aggregate); larger strata are fitted by
-    join-and-aggregate sweeps across the cluster (``ipf_distributed``), which
-    needs a zero ``seed_fill``.
+    With a zero ``seed_fill`` a task holds only a stratum's listed cells,
+    however many zones there are.  They are counted first (a small aggregate);
+    a stratum with more than ``max_cells_per_task`` (1-2 GB at the default) is
+    fitted by join-and-aggregate sweeps across the cluster
+    (``ipf_distributed``).  With a fill, the fit is a full matrix of zones by
+    zones by definition, and each stratum's has to fit its task.
     """
     if mode not in ("counts", "proportions"):
         raise ValueError("mode must be 'counts' or 'proportions'")
@@ -66,7 +65,7 @@ def fit_strata(aligned: DataFrame, mode: str = "proportions", seed_fill: float =
     work_dir(spark)
     aligned = aligned.checkpoint(eager=True)
     sizes = aligned.groupBy(*keys).agg(
-        (F.count(F.when(F.col("kind") == "out", 1)) * F.count(F.when(F.col("kind") == "in", 1))).alias("_n"))
+        F.count(F.when((F.col("kind") == "cell") & F.lit(seed_fill == 0), 1)).alias("_n"))
     counts = sizes.agg(F.count(F.lit(1)).alias("strata"),
                        F.count(F.when(F.col("_n") > max_cells_per_task, 1)).alias("large")).first()
     if partitions is None:
@@ -74,8 +73,6 @@ def fit_strata(aligned: DataFrame, mode: str = "proportions", seed_fill: float =
         partitions = max(1, min(counts["strata"], spark.sparkContext.defaultParallelism * 4))
     large = sizes.where(F.col("_n") > max_cells_per_task).select(*keys)
     if counts["large"] > 0:
-        if seed_fill != 0:
-            raise ValueError("strata above max_cells_per_task need a zero seed_fill")
         from flowfit.operators.ipf_distributed import fit_distributed
 
         big = fit_distributed(aligned.join(large, keys, "left_semi"), mode, tol, max_iter, keys)

@@ -26,7 +26,7 @@ import pandas as pd
 
 # Dense matrices are used up to this many cells per stratum; larger strata
 # iterate on sparse coordinates (zero fill only).
-DENSE_LIMIT = 16_000_000
+DENSE_LIMIT = 4_000_000
 
 
 def _describe(key) -> str:

@@ -149,7 +149,7 @@ def _step_bound(gap, jump_scale: float):
 
 def fit_gross_to_net(df: DataFrame, base_in: str = "base_in", base_out: str = "base_out",
                      target_net: str = "target_net", jump_scale: float = 4.0,
-                     exact: bool = False) -> DataFrame:
+                     exact: bool = False, nonnegative: bool = False) -> DataFrame:
     """Move typical gross flows to a required net, for every row of ``df``.
 
     Per row, with half-even rounding: a = |base_in|, b = |base_out|,
@@ -160,8 +160,9 @@ def fit_gross_to_net(df: DataFrame, base_in: str = "base_in", base_out: str = "b
     inflow moves by +s if the Poisson log-likelihood of (in + s, out) at rates
     (a, b) beats that of (in, out - s) by more than 1e-9, else the outflow
     moves by -s.  With a zero base both moves can be impossible and the
-    outflow may then go negative; ``exact=True`` instead never lets the
-    outflow drop below 0 and takes as many steps as the net needs.
+    outflow may then go negative; with ``nonnegative=True`` a step that would
+    do that raises the inflow instead.  ``exact=True`` does the same and takes
+    as many steps as the net needs.
 
     The loop is a fold over a short array in the JVM (``aggregate``): the gap
     shrinks by a quarter per step, so ~80 steps close any gap below 1e10.
@@ -190,7 +191,7 @@ def fit_gross_to_net(df: DataFrame, base_in: str = "base_in", base_out: str = "b
         p_in = poisson_loglik(i + s, a) + poisson_loglik(o, b)
         p_out = poisson_loglik(i, a) + poisson_loglik(o - s, b)
         take_in = p_in > p_out + F.lit(1e-9)
-        if exact:
+        if exact or nonnegative:
             take_in = take_in | ((o - s) < 0)
         return F.struct(
             F.when(active & take_in, i + s).otherwise(i).alias("i"),
@@ -245,14 +246,14 @@ def apportion_flows(gross: DataFrame, shares: DataFrame, external: Sequence[str]
 def external_margins(components: DataFrame, od: DataFrame, year: int, first_year: int,
                      last_year: int, external: Sequence[str], jump_scale: float = 4.0,
                      strata: Sequence[str] = STRATA, exact: bool = False,
-                     distinct: bool = True) -> DataFrame:
+                     distinct: bool = True, nonnegative: bool = False) -> DataFrame:
     """Inflow, outflow and net margins of the zones in ``external``, which
     publish no totals, inferred from the reporting zones' nets and past flows.
-    ``exact`` selects the gross-flow search that always meets the net without
-    negative flows (see ``fit_gross_to_net``)."""
+    ``exact`` and ``nonnegative`` select gross-flow searches without negative
+    flows (see ``fit_gross_to_net``)."""
     sums = block_sums(od, first_year, last_year, external, strata, distinct)
     inputs = gross_inputs(components, od, year, first_year, last_year, external, strata, sums)
-    gross = fit_gross_to_net(inputs, jump_scale=jump_scale, exact=exact)
+    gross = fit_gross_to_net(inputs, jump_scale=jump_scale, exact=exact, nonnegative=nonnegative)
     shares = member_shares(od, first_year, last_year, external, strata, sums)
     return apportion_flows(gross, shares, external, strata)
 

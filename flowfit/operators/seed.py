@@ -51,7 +51,8 @@ def align_inputs(seed: DataFrame, margins: DataFrame, seed_fill: float = 0.0,
     cell otherwise, since a listed zero is observed, not filled);
     ``kind='out'`` per origin and ``kind='in'`` per destination, value the
     margin or 0 when absent.  Seed strata without margins give no rows; a
-    stratum with margins but no seed cell fails, naming the stratum.
+    stratum with margins but no seed cell fails, naming the stratum; with a
+    fill, it fails only if one of its key values is nowhere in the seed.
 
     With ``keep_grid`` the out/in rows carry a boolean ``grid``: whether the
     zone is an axis of the seed grid (``grid_origins``/``grid_destinations``),
@@ -60,9 +61,14 @@ def align_inputs(seed: DataFrame, margins: DataFrame, seed_fill: float = 0.0,
     keys = list(strata)
     margin_strata = margins.select(*keys).distinct()
     seed_strata = seed.select(*keys).distinct().withColumn("_has_seed", F.lit(True))
+    if seed_fill > 0:  # the filled grid has every combination of the strata values seen
+        seed_strata = margin_strata
+        for k in keys:
+            seed_strata = seed_strata.join(seed.select(k).distinct(), k, "left_semi")
+        seed_strata = seed_strata.withColumn("_has_seed", F.lit(True))
     check = margin_strata.join(seed_strata, keys, "left")
     listed = seed.join(margin_strata, keys, "left_semi")
-    cells = listed.where(F.col("value") > 0) if seed_fill == 0 else listed
+    cells = listed.where(F.col("value") != 0) if seed_fill == 0 else listed
 
     def axis(direction: str, zone_col: str, grid: DataFrame | None):
         marg = (margins.where(F.col("direction") == direction)

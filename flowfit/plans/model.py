@@ -29,6 +29,8 @@ from flowfit.sources.staging import read_staged, reuse_or_build, stage_distinct,
 from flowfit.sources.tables import components, components_wide, od_history
 
 P = SPARSE
+# The published runs raise the external block's inflow where its outflow would turn negative.
+FLAGSHIP, EARLIER = replace(SPARSE, nonnegative_gross=True), replace(SMOOTHED, nonnegative_gross=True)
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -140,7 +142,7 @@ def quantise(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_flows_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship job: 2023 flows from 2014-2022 history, in steps of 0.2."""
     comp, od = _inputs(spark, data_dir)
-    return run_model(spark, comp, od, P, job_dir(spark, "model_flows_sparse"))
+    return run_model(spark, comp, od, FLAGSHIP, job_dir(spark, "model_flows_sparse", data_dir))
 
 
 def model_flows_sparse_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,21 +150,21 @@ def model_flows_sparse_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     always meet the block's net without going negative, so strata whose
     block has no past inflow (or outflow) can still be fitted."""
     comp, od = _inputs(spark, data_dir)
-    return run_model(spark, comp, od, replace(P, exact_gross=True), job_dir(spark, "model_flows_sparse_exact"))
+    return run_model(spark, comp, od, replace(P, exact_gross=True), job_dir(spark, "model_flows_sparse_exact", data_dir))
 
 
 def model_flows_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed profile: 2021 flows from the 2018-2020 mean seed."""
     comp = _wide_components(spark, data_dir)
-    return run_model(spark, comp, od_history(spark, data_dir), SMOOTHED,
-                     job_dir(spark, "model_flows_smoothed"))
+    return run_model(spark, comp, od_history(spark, data_dir), EARLIER,
+                     job_dir(spark, "model_flows_smoothed", data_dir))
 
 
 def model_flows_rolling_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship model for target years 2021-2023, each from the nine
     years before it; published flows of all years, partitioned by year."""
     comp, od = _inputs(spark, data_dir)
-    root = job_dir(spark, "model_flows_rolling_years")
+    root = job_dir(spark, "model_flows_rolling_years", data_dir)
     years = (2021, 2022, 2023)
     # The history windows overlap, so the history is de-duplicated and staged
     # once (partitioned by year); each run then prunes its nine years.
@@ -172,7 +174,7 @@ def model_flows_rolling_years(spark: SparkSession, data_dir: str) -> DataFrame:
     # lets the scheduler interleave their stages across the cluster.
     with ThreadPoolExecutor(max_workers=len(years)) as pool:
         parts = list(pool.map(
-            lambda y: run_model(spark, comp, staged, replace(P.for_year(y), history_distinct=True),
+            lambda y: run_model(spark, comp, staged, replace(FLAGSHIP.for_year(y), history_distinct=True),
                                 f"{root}/target={y}"), years))
     flows = parts[0].unionByName(parts[1]).unionByName(parts[2])
     stage_table(flows, f"{root}/flows", ["year"])
@@ -199,7 +201,7 @@ def seed_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def rounding_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost of publishing the flagship fit in steps of 0.2."""
     comp, od = _inputs(spark, data_dir)
-    root = job_dir(spark, "rounding_impact")
+    root = job_dir(spark, "rounding_impact", data_dir)
     fit_strata_out = model_fit(spark, comp, od, P)
     fit_strata_out.write.mode("overwrite").partitionBy("kind").parquet(f"{root}/fit")
     unrounded = spark.read.parquet(f"{root}/fit").where(F.col("kind") == "cell").select(*CELL, "value")
@@ -212,7 +214,7 @@ def published_margin_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone of the flagship: target margins, fitted and published gross
     flows, the fit's error and the change that rounding makes."""
     comp, od = _inputs(spark, data_dir)
-    root = job_dir(spark, "published_margin_drift")
+    root = job_dir(spark, "published_margin_drift", data_dir)
     seed, margins = model_inputs(spark, comp, od, P)
     model_fit(spark, comp, od, P, seed).write.mode("overwrite").partitionBy("kind").parquet(f"{root}/fit")
     unrounded = spark.read.parquet(f"{root}/fit").where(F.col("kind") == "cell").select(*CELL, "value")
@@ -228,5 +230,5 @@ def reuse_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     params = {"first_year": P.first_year, "last_year": P.last_year, "aggregate": "sum",
               "fill": 0.0, "source": f"{data_dir.rstrip('/')}/od_history.parquet"}
     window = od.where(F.col("year").between(P.first_year, P.last_year))
-    return reuse_or_build(spark, job_dir(spark, "reuse_seed") + "/seed", params, window,
+    return reuse_or_build(spark, job_dir(spark, "reuse_seed", data_dir) + "/seed", params, window,
                           lambda: seed_sum(od, P.first_year, P.last_year))

@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowfit.operators.history import reject_null_keys
+from flowfit.operators.history import CELL, reject_bad_rows
 from flowfit.operators.ipf import fit_strata
 from flowfit.operators.margins import balance_margins, build_margins, external_margins
 from flowfit.operators.rounding import quantise
@@ -45,7 +45,8 @@ class Profile:
     jump_scale: float = 4.0
     random_seed: int = 42
     external: tuple = EXTERNAL_ZONES
-    exact_gross: bool = False  # gross-flow search that never yields negative margins
+    exact_gross: bool = False  # gross-flow search that always meets the external net
+    nonnegative_gross: bool = False  # raise the inflow where a step would make the outflow negative
     history_distinct: bool = False  # the history given is de-duplicated already
 
     def for_year(self, year: int, history_years: int = 9) -> "Profile":
@@ -61,14 +62,19 @@ SMOOTHED = Profile("smoothed", 2021, 2018, 2020, "mean", 0.01, True, "counts", 4
 def model_margins(components: DataFrame, od: DataFrame, p: Profile) -> DataFrame:
     """Targets of the fit: reported margins plus modelled external margins,
     truncated to whole numbers, balanced for the smoothed profile."""
+    od = reject_bad_rows(od, [*CELL, "year"], "history")
+    components = reject_bad_rows(components, ["zone", "age", "sex", "year", "component"], "components",
+                                 signed=F.col("component").endswith("_net"))
     ext = external_margins(components, od, p.year, p.first_year, p.last_year, p.external, p.jump_scale,
-                           exact=p.exact_gross, distinct=not p.history_distinct)
+                           exact=p.exact_gross, distinct=not p.history_distinct,
+                           nonnegative=p.nonnegative_gross)
     margins = build_margins(components, ext, p.year)
     return balance_margins(margins) if p.balance else margins
 
 
 def model_seed(od: DataFrame, p: Profile) -> DataFrame:
     distinct = not p.history_distinct
+    od = reject_bad_rows(od, [*CELL, "year"], "history")
     if p.seed == "sum":
         return build_seed_sum(od, p.first_year, p.last_year, distinct=distinct)
     return build_seed_mean(od, p.first_year, p.last_year, p.seed_fill, distinct=distinct)
@@ -88,7 +94,6 @@ def model_inputs(spark: SparkSession, components: DataFrame, od: DataFrame, p: P
 def model_fit(spark: SparkSession, components: DataFrame, od: DataFrame, p: Profile,
               seed: DataFrame | None = None) -> DataFrame:
     """The raw fit (cells and per-stratum diagnostics, see ``fit_strata``)."""
-    od = reject_null_keys(od, ["origin", "destination", "age", "sex", "year"], "history")
     seed, margins = model_inputs(spark, components, od, p, seed)
     grid_o = grid_d = None
     if p.seed_fill > 0:

@@ -73,7 +73,7 @@ LONG_SCHEMA = T.StructType([
 def prepare_release_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every release file, tidy it to long rows and stage them
     partitioned by year; returns the staged table."""
-    path = job_dir(spark, "prepare_release_components") + "/components"
+    path = job_dir(spark, "prepare_release_components", data_dir) + "/components"
     write_staged(release_long(release_files(spark, data_dir)), path, ["year"])
     return read_staged(spark, path, LONG_SCHEMA)
 
@@ -81,7 +81,7 @@ def prepare_release_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the long components table by year and scan 2023 back."""
     comp = components(spark, data_dir)
-    path = job_dir(spark, "stage_table") + "/components"
+    path = job_dir(spark, "stage_table", data_dir) + "/components"
     write_staged(comp, path, ["year"])
     return read_staged(spark, path, comp.schema).where(F.col("year") == 2023)
 
@@ -89,7 +89,7 @@ def stage_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_od_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the distinct history rows partitioned by year."""
     od = od_history(spark, data_dir)
-    path = job_dir(spark, "stage_od_history") + "/od_history"
+    path = job_dir(spark, "stage_od_history", data_dir) + "/od_history"
     stage_distinct(od, path, ["year"])
     return read_staged(spark, path, od.schema)
 
@@ -98,6 +98,6 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the 2022 history rows as CSV and read them back typed."""
     rows = od_history(spark, data_dir).where(F.col("year") == 2022).select(
         "origin", "destination", "age", "sex", "value", "year")
-    path = job_dir(spark, "sink_csv") + "/flows_csv"
+    path = job_dir(spark, "sink_csv", data_dir) + "/flows_csv"
     write_csv(rows, path)
     return read_published_csv(spark, path, rows.schema)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -23,6 +25,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -51,6 +55,8 @@ def work_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    """A stable sub-folder of the work folder for one job's outputs."""
-    return f"{work_dir(spark)}/{name}"
+def job_dir(spark: SparkSession, name: str, source: str) -> str:
+    """A stable sub-folder of the work folder for one job's outputs over one
+    source folder, so that runs over different sources keep apart."""
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/{name}/{tag}"

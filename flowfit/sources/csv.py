@@ -35,21 +35,20 @@ def csv_fields(docs: DataFrame, keys: Sequence[str], text: str = "text") -> Data
     its content.  Lines may end in LF or CRLF; a byte-order mark is dropped.
     """
     keys = list(keys)
-    lines = (docs.select(*keys, F.posexplode(F.split(F.regexp_replace(F.col(text), "^\\uFEFF", ""), "\r?\n"))
-                         .alias("_pos", "_line"))
-             .where(F.length("_line") > 0))
-    header = lines.where(F.col("_pos") == 0)
-    width = _max_fields(header)
+    split = docs.select(*keys, F.split(F.regexp_replace(F.col(text), "^\\uFEFF", ""), "\r?\n").alias("_all"))
+    width = _max_fields(split.select(F.col("_all")[0].alias("_line")))
     schema = ", ".join(f"c{i} STRING" for i in range(width))
-    options = {"nullValue": "\u0000", "emptyValue": ""}
+    options = {"nullValue": "\u0000", "emptyValue": "", "escape": '"'}
 
     def fields(col):
         parsed = F.from_csv(col, schema, options)
         return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
-    names = header.select(*keys, fields(F.col("_line")).alias("_names"))
-    data = lines.where(F.col("_pos") > 0).select(*keys, "_pos", fields(F.col("_line")).alias("_vals"))
-    joined = data.join(names, keys)
+    # Every line carries its document's header along, so nothing has to be joined.
+    joined = (split.where(F.length(F.col("_all")[0]) > 0)
+              .select(*keys, fields(F.col("_all")[0]).alias("_names"), F.posexplode("_all").alias("_pos", "_line"))
+              .where((F.col("_pos") > 0) & (F.length("_line") > 0))
+              .select(*keys, "_names", "_pos", fields(F.col("_line")).alias("_vals")))
     size = F.size(F.filter("_names", lambda x: x.isNotNull()))
     cleaned = F.transform(F.slice("_vals", 1, size),
                           lambda v: F.when(v.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(v))

@@ -9,7 +9,8 @@ import re
 
 from flowfit.operators.margins import block_sums
 from flowfit.plans import model, relational
-from flowfit.sources.tables import od_history
+from flowfit.plans.profiles import SPARSE, model_margins
+from flowfit.sources.tables import components, od_history
 
 
 def formatted(df) -> str:
@@ -48,3 +49,14 @@ def test_filters_are_pushed(spark, small_dir):
 def test_history_strata_reads_few_columns(spark, small_dir):
     plan = formatted(relational.distinct_strata(spark, small_dir))
     assert read_schemas(plan) == ["struct<age:int,sex:string>"]
+
+
+def test_model_margins_read_only_rows_touching_the_block(spark, small_dir):
+    plan = formatted(model_margins(components(spark, small_dir), od_history(spark, small_dir), SPARSE))
+    assert "In(origin, [X90000001,X90000002])" in plan
+
+
+def test_rounding_leaves_rows_where_they_are(spark, small_dir):
+    """The last join is with a broadcast table of one row per stratum."""
+    plan = formatted(model.quantise(spark, small_dir))
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan

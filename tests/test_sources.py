@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import io
 import zipfile
 
@@ -136,3 +137,23 @@ def test_interrupted_save_is_rebuilt(spark, tmp_path):
     calls = []
     reuse_or_build(spark, path, {"p": 1}, inputs, lambda: calls.append(1) or inputs)
     assert calls == [1]
+
+
+@pytest.mark.parametrize("zipped", [False, True])
+def test_quoted_fields_equal_the_csv_module(spark, zipped):
+    """Names made up for the test: doubled quotes, commas and backslashes."""
+    names = ['The "Old" Town, North', "Back\\", '"', "a,b", "plain"]
+    text = io.StringIO()
+    writer = csv.writer(text)
+    writer.writerow(["ladcode21", "ladname21", "age", "internal_in_2020"])
+    writer.writerows([f"L{k}", n, k, k + 0.5] for k, n in enumerate(names))
+    content = text.getvalue().encode()
+    if zipped:
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w") as archive:
+            archive.writestr("reconciliation/data.csv", content)
+        content = packed.getvalue()
+    files = spark.createDataFrame([(1, "x.zip" if zipped else "x.csv", bytearray(content))],
+                                  "file_id long, file_name string, content binary")
+    rows = (scan_zipped_csv if zipped else scan_csv)(files).orderBy("age").collect()
+    assert [(r.ladname21, r.internal_in_2020) for r in rows] == [(n, k + 0.5) for k, n in enumerate(names)]
