@@ -57,8 +57,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     rows = saved(fingerprints(docs, shingle_words))
     distinct = saved(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = component_roots(fingerprint_links(distinct, max_distance))
-    members = (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-               .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
-    named = members.join(members.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
+    members = saved(distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+                    .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
+    # Saved before the join, so that the members of a very large component can be split over tasks.
+    names = saved(members.groupBy("root").agg(F.min("first_id").alias("component_id")))
+    named = members.join(names, "root")
     return rows.join(named.select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
