@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from flowfit.operators import ipf_kernel
 from flowfit.operators.history import STRATA
+from flowfit.operators.seed import align_inputs
 from flowfit.session import work_dir
 
 cloudpickle.register_pickle_by_value(ipf_kernel)
@@ -151,3 +152,24 @@ def ipf_proportions(aligned: DataFrame, seed_fill: float = 0.0, tol: float = 1e-
     """Fitted shares rescaled to each stratum's outflow total; margin totals
     may differ."""
     return fitted_cells(fit_strata(aligned, "proportions", seed_fill, tol, max_iter, strata), strata)
+
+
+def fit_flows(seed: DataFrame, sent: DataFrame, received: DataFrame, strata: Sequence[str], origin: str,
+              destination: str, value: str, tol: float = 1e-10, max_iter: int = 150_000) -> DataFrame:
+    """``ipf_proportions`` for a flow table with column names of its own.
+
+    ``seed`` holds past flows (``origin``, ``destination``, ``strata``,
+    ``value``), ``sent`` and ``received`` the totals to meet per origin and per
+    destination.  Returns the positive fitted flows with the same columns as
+    ``seed``; strata without past flows give none.
+    """
+    keys = [f"stratum_{k}" for k in strata]  # can't clash with the fit's own columns
+    named = lambda df, **cols: df.select(*[F.col(c).alias(n) for n, c in cols.items()],
+                                         *[F.col(k).alias(n) for k, n in zip(strata, keys)])
+    cells = named(seed, origin=origin, destination=destination, value=value)
+    margins = (named(sent, zone=origin, value=value).withColumn("direction", F.lit("out"))
+               .unionByName(named(received, zone=destination, value=value).withColumn("direction", F.lit("in")))
+               .join(cells.where("value > 0").select(*keys).distinct(), keys, "left_semi"))
+    fitted = ipf_proportions(align_inputs(cells, margins, strata=keys), tol=tol, max_iter=max_iter, strata=keys)
+    return fitted.select(F.col("origin").alias(origin), F.col("destination").alias(destination),
+                         *[F.col(n).alias(k) for k, n in zip(strata, keys)], F.col("value").alias(value))

@@ -28,10 +28,25 @@ def _stratum_error(keys, text):
     return F.concat(F.lit("stratum "), F.to_json(F.struct(*[F.col(k) for k in keys])), F.lit(text))
 
 
+def _folded(cells: DataFrame, factors: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The same table with the factors multiplied into its cells and reset to
+    1; emptied rows and columns keep their 0."""
+    side = lambda name, zone: factors.where(F.col("side") == name).select(
+        *keys, F.col("zone").alias(zone), F.col("f").alias(f"_{name}"))
+    cells = (cells.join(side("out", "origin"), [*keys, "origin"]).join(side("in", "destination"), [*keys, "destination"])
+             .select(*keys, "origin", "destination", (F.col("_out") * F.col("s") * F.col("_in")).alias("s"))
+             .where(F.col("s") > 0).checkpoint(eager=True))
+    return cells, factors.withColumn("f", F.signum("f")).checkpoint(eager=True)
+
+
 def fit_distributed(aligned: DataFrame, mode: str, tol: float, max_iter: int,
-                    strata: Sequence[str]) -> DataFrame:
+                    strata: Sequence[str], fold_above: float = 1e60) -> DataFrame:
     """Fit every stratum of an aligned table with join-and-aggregate sweeps;
-    returns the same rows as ``flowfit.operators.ipf.fit_strata``."""
+    returns the same rows as ``flowfit.operators.ipf.fit_strata``.
+
+    Margins that can't be met push the factors apart without end; every ten
+    sweeps, factors above ``fold_above`` are folded into the cells.
+    """
     keys = list(strata)
     spark = aligned.sparkSession
     work_dir(spark)
@@ -112,6 +127,9 @@ def fit_distributed(aligned: DataFrame, mode: str, tol: float, max_iter: int,
         frozen = factors.join(F.broadcast(active), keys, "left_anti")
         prev = factors
         factors = frozen.unionByName(new_a).unionByName(new_b).checkpoint(eager=True)
+        if sweep % 10 == 0 and (factors.agg(F.max("f")).first()[0] or 0) > fold_above:
+            cells, factors = _folded(cells, factors, keys)
+            prev = None  # the next change is measured from the folded cells
     rows = [(*k, sweeps if done else sweep, done) for k, (sweeps, done) in status.items()]
     state = spark.createDataFrame(rows, f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in schema.fields)}, "
                                         "sweeps int, converged boolean")
