@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from flowfit.operators.ipf import fit_diagnostics, fit_strata, fitted_cells
+from flowfit.operators.ipf_distributed import fit_distributed
 from flowfit.operators.ipf_kernel import fit_stratum
 
 
@@ -167,6 +168,14 @@ def test_distributed_agrees_with_per_task(spark, mode):
             assert r["max_out_error"] == pytest.approx(d[k]["max_out_error"], abs=1e-7)
 
 
+def test_distributed_folds_diverging_factors(spark):
+    # The first row's only cell can't take its margin, so the factors never settle.
+    df = spark.createDataFrame(aligned_rows([[1, 0], [1, 1]], [60, 40], [50, 50]), SCHEMA)
+    one = {tuple(r)[:5]: r.value for r in fit_strata(df, "counts", max_iter=12).where("kind = 'cell'").collect()}
+    spread = fit_distributed(df, "counts", 1e-10, 12, ["age", "sex"], fold_above=1.0).where("kind = 'cell'").collect()
+    assert {tuple(r)[:5]: r.value for r in spread} == pytest.approx(one)
+
+
 @settings(max_examples=20, deadline=None)
 @given(st.integers(0, 10_000), st.floats(0.2, 0.9))
 def test_sparse_and_dense_sweeps_agree(seed, density):
