@@ -16,6 +16,7 @@ per task (``flowfit.operators.ipf``).  Unlisted cells must be zero here.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -84,6 +85,7 @@ def fit_distributed(aligned: DataFrame, mode: str, tol: float, max_iter: int,
     def side(tbl, name, zone, f_name):
         return tbl.where(F.col("side") == name).select(*keys, F.col("zone").alias(zone), F.col("f").alias(f_name))
 
+    folder = f"{work_dir(spark)}/factors-{uuid.uuid4().hex}"
     prev = None
     sweep = 0
     while sweep < max_iter:
@@ -126,7 +128,11 @@ def fit_distributed(aligned: DataFrame, mode: str, tol: float, max_iter: int,
                                 F.col("t") / F.col("cs")).otherwise(F.lit(0.0)).alias("f")))
         frozen = factors.join(F.broadcast(active), keys, "left_anti")
         prev = factors
-        factors = frozen.unionByName(new_a).unionByName(new_b).checkpoint(eager=True)
+        # Dealt anew, or the union would triple the partitions with every sweep; read from files,
+        # as a checkpoint keeps size estimates that multiply with every join.
+        (frozen.unionByName(new_a).unionByName(new_b).repartition(*keys, "zone")
+         .write.parquet(f"{folder}/{sweep}"))
+        factors = spark.read.parquet(f"{folder}/{sweep}")
         if sweep % 10 == 0 and (factors.agg(F.max("f")).first()[0] or 0) > fold_above:
             cells, factors = _folded(cells, factors, keys)
             prev = None  # the next change is measured from the folded cells
