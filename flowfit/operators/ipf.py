@@ -38,7 +38,8 @@ FIT_COLUMNS = [
 def fit_strata(aligned: DataFrame, mode: str = "proportions", seed_fill: float = 0.0,
                tol: float = 1e-10, max_iter: int = 150_000,
                strata: Sequence[str] = STRATA, partitions: int | None = None,
-               max_cells_per_task: int = 20_000_000) -> DataFrame:
+               max_cells_per_task: int = 20_000_000,
+               dense_limit: int = ipf_kernel.DENSE_LIMIT) -> DataFrame:
     """Fit every stratum of an ``align_inputs`` table.
 
     Returns rows with ``kind='cell'`` (origin, destination, value > 0) and one
@@ -50,12 +51,15 @@ def fit_strata(aligned: DataFrame, mode: str = "proportions", seed_fill: float =
     partitions: the work per stratum is CPU, not bytes, so adaptive coalescing
     by size would wrongly pack all strata into one task.
 
-    With a zero ``seed_fill`` a task holds only a stratum's listed cells,
-    however many zones there are.  They are counted first (a small aggregate);
-    a stratum with more than ``max_cells_per_task`` (1-2 GB at the default) is
-    fitted by join-and-aggregate sweeps across the cluster
-    (``ipf_distributed``).  With a fill, the fit is a full matrix of zones by
-    zones by definition, and each stratum's has to fit its task.
+    A task holds a matrix of zones by zones up to ``dense_limit`` cells, and
+    beyond that only a stratum's listed cells, however many zones there are.
+    With a ``seed_fill``, every cell of such a stratum may be positive; its
+    task returns one factor per zone, and joins multiply them out across the
+    cluster.
+
+    With a zero ``seed_fill``, a stratum with more than ``max_cells_per_task``
+    listed cells (1-2 GB at the default) is fitted by join-and-aggregate
+    sweeps across the cluster (``ipf_distributed``).
     """
     if mode not in ("counts", "proportions"):
         raise ValueError("mode must be 'counts' or 'proportions'")
@@ -65,21 +69,59 @@ def fit_strata(aligned: DataFrame, mode: str = "proportions", seed_fill: float =
     # the shared folder lets the size check and the fit read it once computed.
     work_dir(spark)
     aligned = aligned.checkpoint(eager=True)
+    number = lambda kind: F.count_if(F.col("kind") == kind)
+    cells, matrix, filled = number("cell"), number("out") * number("in"), F.lit(seed_fill > 0)
     sizes = aligned.groupBy(*keys).agg(
-        F.count(F.when((F.col("kind") == "cell") & F.lit(seed_fill == 0), 1)).alias("_n"))
-    counts = sizes.agg(F.count(F.lit(1)).alias("strata"),
-                       F.count(F.when(F.col("_n") > max_cells_per_task, 1)).alias("large")).first()
+        F.when(~filled & (cells > max_cells_per_task), "spread").when(filled & (matrix > dense_limit), "factors")
+        .otherwise("cells").alias("_way"))
+    strata_by_way = {r["_way"]: r["count"] for r in sizes.groupBy("_way").count().collect()}
     if partitions is None:
         # one task per stratum at most: more would only schedule empty tasks
-        partitions = max(1, min(counts["strata"], spark.sparkContext.defaultParallelism * 4))
-    large = sizes.where(F.col("_n") > max_cells_per_task).select(*keys)
-    if counts["large"] > 0:
+        partitions = max(1, min(sum(strata_by_way.values()), spark.sparkContext.defaultParallelism * 4))
+    params = dict(mode=mode, seed_fill=float(seed_fill), tol=float(tol), max_iter=int(max_iter),
+                  dense_limit=int(dense_limit))
+    if set(strata_by_way) <= {"cells"}:
+        return _fit_grouped(aligned, keys, partitions, params)
+
+    going = lambda way: aligned.join(sizes.where(F.col("_way") == way).select(*keys), keys, "left_semi")
+    fit = _fit_grouped(going("cells"), keys, partitions, params)
+    if "factors" in strata_by_way:
+        wide = going("factors")
+        fit = fit.unionByName(_multiplied(_fit_grouped(wide, keys, partitions, params).checkpoint(), wide, seed_fill, keys))
+    if "spread" in strata_by_way:
         from flowfit.operators.ipf_distributed import fit_distributed
 
-        big = fit_distributed(aligned.join(large, keys, "left_semi"), mode, tol, max_iter, keys)
-        rest = aligned.join(large, keys, "left_anti")
-        return _fit_grouped(rest, mode, seed_fill, tol, max_iter, keys, partitions).unionByName(big)
-    return _fit_grouped(aligned, mode, seed_fill, tol, max_iter, keys, partitions)
+        fit = fit.unionByName(fit_distributed(going("spread"), mode, tol, max_iter, keys))
+    return fit
+
+
+def _multiplied(factors: DataFrame, aligned: DataFrame, seed_fill: float, keys: list[str],
+                parts: int = 64) -> DataFrame:
+    """The fit of strata that returned a factor per zone, with their cells.
+
+    All pairs of a stratum's zones are cells by definition of the fill.  The
+    destinations are dealt into ``parts``, so that many tasks share a stratum;
+    the number of partitions is given because the input is small and adaptive
+    coalescing would pack it into one task.
+    """
+    grid = F.coalesce("grid", F.lit(False)) if "grid" in aligned.columns else F.lit(True)
+    on_grid = aligned.where(F.col("kind") != "cell").select("kind", *keys, F.coalesce("origin", "destination").alias("zone"),
+                                                            grid.alias("grid"))
+    zones = (factors.where((F.col("kind") != "stat") & (F.col("value") > 0))
+             .select("kind", *keys, F.coalesce("origin", "destination").alias("zone"), F.col("value").alias("factor"))
+             .join(on_grid, ["kind", *keys, "zone"]))
+    side = lambda kind, zone, part: zones.where(F.col("kind") == kind).select(
+        *keys, F.col("zone").alias(zone), F.col("factor").alias(f"_{kind}"), F.col("grid").alias(f"_{kind}_grid"),
+        part.alias("_part")).repartition(parts, *keys, "_part")
+    pairs = (side("out", "origin", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+             .join(side("in", "destination", F.pmod(F.hash("zone"), F.lit(parts))), [*keys, "_part"]))
+    listed = aligned.where(F.col("kind") == "cell").select(*keys, "origin", "destination", F.col("value").alias("_seed"))
+    filled = F.when(F.col("_out_grid") & F.col("_in_grid"), F.lit(float(seed_fill))).otherwise(0.0)
+    cells = (pairs.join(listed, [*keys, "origin", "destination"], "left")
+             .select(*keys, F.lit("cell").alias("kind"), "origin", "destination",
+                     (F.col("_out") * F.coalesce("_seed", filled) * F.col("_in")).alias("value"))
+             .where(F.col("value") > 0))
+    return factors.where(F.col("kind") == "stat").unionByName(cells, allowMissingColumns=True)
 
 
 def _zone_codes(aligned: DataFrame) -> DataFrame:
@@ -93,12 +135,8 @@ def _zone_codes(aligned: DataFrame) -> DataFrame:
     return zones.withColumn("code", F.monotonically_increasing_id()).checkpoint(eager=True)
 
 
-def _fit_grouped(aligned: DataFrame, mode: str, seed_fill: float, tol: float, max_iter: int,
-                 keys: list[str], partitions: int | None) -> DataFrame:
+def _fit_grouped(aligned: DataFrame, keys: list[str], partitions: int, params: dict) -> DataFrame:
     """One stratum per task: NumPy sweeps inside ``applyInPandas``."""
-    spark = aligned.sparkSession
-    if partitions is None:
-        partitions = max(spark.sparkContext.defaultParallelism * 4, 1)
     codes = _zone_codes(aligned)
     origin_codes = codes.select(F.col("zone").alias("origin"), F.col("code").alias("_o"))
     dest_codes = codes.select(F.col("zone").alias("destination"), F.col("code").alias("_d"))
@@ -111,7 +149,6 @@ def _fit_grouped(aligned: DataFrame, mode: str, seed_fill: float, tol: float, ma
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in key_fields]
                           + [T.StructField(n, t, True) for n, t in coded_columns])
     names = [f.name for f in schema.fields]
-    params = dict(mode=mode, seed_fill=float(seed_fill), tol=float(tol), max_iter=int(max_iter))
 
     def fit_group(key, pdf):
         result = ipf_kernel.fit_stratum(pdf, dict(zip(keys, key)), **params)

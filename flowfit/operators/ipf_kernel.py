@@ -25,8 +25,9 @@ import numpy as np
 import pandas as pd
 
 # Dense matrices are used up to this many cells per stratum; larger strata
-# iterate on sparse coordinates (zero fill only).
+# iterate on the coordinates of their listed cells.
 DENSE_LIMIT = 4_000_000
+CHANGES_AT_ONCE = 4_000_000
 
 
 def _describe(key) -> str:
@@ -117,13 +118,84 @@ def _fit_sparse(rows: np.ndarray, cols: np.ndarray, vals: np.ndarray, out_t: np.
     return a[rows] * s * b[cols], sweeps, converged
 
 
+class _FilledSeed:
+    """A seed whose unlisted cells on the grid (origins ``on_o`` by
+    destinations ``on_d``) hold ``fill``, without its matrix: a row's sum is
+    that of ``fill`` in every cell plus what the listed cells differ by."""
+
+    def __init__(self, rows: np.ndarray, cols: np.ndarray, vals: np.ndarray, on_o: np.ndarray,
+                 on_d: np.ndarray, fill: float):
+        by_row = np.argsort(rows, kind="stable")
+        self.rows, self.cols, self.vals = rows[by_row], cols[by_row], vals[by_row]
+        self.on_o, self.on_d, self.fill = on_o, on_d, fill
+        self.on_grid = on_o[self.rows] & on_d[self.cols]
+        self.extra = self.vals - fill * self.on_grid
+
+    def row_sums(self, b: np.ndarray) -> np.ndarray:
+        return self._sums(self.rows, b[self.cols], self.on_o, b[self.on_d].sum())
+
+    def col_sums(self, a: np.ndarray) -> np.ndarray:
+        return self._sums(self.cols, a[self.rows], self.on_d, a[self.on_o].sum())
+
+    def _sums(self, at: np.ndarray, factor: np.ndarray, on: np.ndarray, total: float) -> np.ndarray:
+        filled = on * (self.fill * total)
+        sums = filled + np.bincount(at, weights=self.extra * factor, minlength=len(on))
+        return np.where(sums > 1e-14 * filled, sums, 0.0)  # the rest of a difference that is 0
+
+    def positive_cells(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Positive cells of every row of the table diag(a) seed diag(b)."""
+        reached = (a[self.rows] > 0) & (b[self.cols] > 0)
+        listed = reached * ((self.vals > 0).astype(np.int64) - self.on_grid)
+        filled = (self.on_o & (a > 0)) * np.count_nonzero(self.on_d & (b > 0))
+        return filled + np.bincount(self.rows, weights=listed, minlength=len(a)).astype(np.int64)
+
+    def moved(self, a: np.ndarray, b: np.ndarray, a_old: np.ndarray, b_old: np.ndarray, tol: float) -> bool:
+        """Whether any cell changed by ``tol`` or more, a block of rows at a time."""
+        step = max(1, CHANGES_AT_ONCE // len(b))
+        for first in range(0, len(a), step):
+            block = slice(first, first + step)
+            change = np.abs(np.outer(a[block], b) - np.outer(a_old[block], b_old))
+            seed = self.fill * np.outer(self.on_o[block], self.on_d)
+            cells = slice(*np.searchsorted(self.rows, [first, first + step]))
+            seed[self.rows[cells] - first, self.cols[cells]] = self.vals[cells]
+            if (change * seed).max(initial=0.0) >= tol:
+                return True
+        return False
+
+
+def _fit_filled(seed: _FilledSeed, out_t: np.ndarray, in_t: np.ndarray, tol: float, max_iter: int):
+    """The same sweeps as ``_fit_dense``; returns the factors a and b, whose
+    table is diag(a) seed diag(b).  Margins that can't be met push the factors
+    apart, but their cells stop moving long before that could overflow; with a
+    tolerance too small to notice, the fit ends there, not converged."""
+    a, b = np.ones(len(out_t)), np.ones(len(in_t))
+    cells_per_row = np.maximum(seed.positive_cells(a, b), 1)
+    r = seed.row_sums(b)
+    sweeps = 0
+    for sweeps in range(1, max_iter + 1):
+        a_old, b_old, rows_old = a, b, a * r
+        a = _factors(np.where(a_old > 0, out_t, 0.0), r)
+        b = _factors(np.where(b_old > 0, in_t, 0.0), seed.col_sums(a))
+        r = seed.row_sums(b)
+        if ((np.abs(a * r - rows_old) / cells_per_row).max(initial=0.0) < tol
+                and not seed.moved(a, b, a_old, b_old, tol)):
+            return a, b, sweeps, True
+        if max(a.max(initial=0.0), b.max(initial=0.0)) > 1e100:
+            break
+    return a, b, sweeps, False
+
+
 def fit_stratum(pdf: pd.DataFrame, key: dict, mode: str, seed_fill: float, tol: float,
-                max_iter: int) -> pd.DataFrame:
+                max_iter: int, dense_limit: int = DENSE_LIMIT) -> pd.DataFrame:
     """Fit one stratum; returns fitted cells and one row of diagnostics.
 
     ``mode='counts'``: margins must have equal totals; returns fitted counts.
     ``mode='proportions'``: margins are divided by their own totals, and the
     fitted shares are rescaled to the outflow total.
+
+    A stratum with a fill and a matrix of more than ``dense_limit`` cells
+    returns the factor of every zone (``kind`` 'out' and 'in') instead of its
+    cells, which are the products origin factor * seed * destination factor.
     """
     where = _describe(key)
     kind = pdf["kind"].to_numpy()
@@ -166,12 +238,22 @@ def fit_stratum(pdf: pd.DataFrame, key: dict, mode: str, seed_fill: float, tol:
     sv = cells["value"].to_numpy(dtype=np.float64)
     n_o, n_d = len(origins), len(dests)
 
-    if seed_fill > 0 or n_o * n_d <= DENSE_LIMIT:
+    og = outs["grid"].to_numpy(dtype=bool) if "grid" in outs else np.ones(n_o, bool)
+    dg = ins["grid"].to_numpy(dtype=bool) if "grid" in ins else np.ones(n_d, bool)
+
+    if seed_fill > 0 and n_o * n_d > dense_limit:
+        seed = _FilledSeed(ri, ci, sv, og, dg, seed_fill)
+        a, b, sweeps, converged = _fit_filled(seed, out_t, in_t, tol, max_iter)
+        total = (a * seed.row_sums(b)).sum()
+        if mode != "counts":
+            a = a * (scale / total) if total > 0 else np.zeros_like(a)
+        return _result(key, np.repeat(["out", "in"], [n_o, n_d]), np.append(origins.astype(object), [None] * n_d),
+                       np.append([None] * n_o, dests.astype(object)), np.append(a, b), sweeps, converged,
+                       int(seed.positive_cells(a, b).sum()), a * seed.row_sums(b) - out_t * scale,
+                       b * seed.col_sums(a) - in_t * scale)
+    if n_o * n_d <= dense_limit:
         seed = np.zeros((n_o, n_d))
-        if seed_fill > 0:
-            og = outs["grid"].to_numpy(dtype=bool) if "grid" in outs else np.ones(n_o, bool)
-            dg = ins["grid"].to_numpy(dtype=bool) if "grid" in ins else np.ones(n_d, bool)
-            seed[np.ix_(og, dg)] = seed_fill
+        seed[np.ix_(og, dg)] = seed_fill
         seed[ri, ci] = sv
         x, sweeps, converged = _fit_dense(seed, out_t, in_t, tol, max_iter)
         total = x.sum()
@@ -192,19 +274,24 @@ def fit_stratum(pdf: pd.DataFrame, key: dict, mode: str, seed_fill: float, tol:
         pos = x > 0
         nz_r, nz_c, fitted = ri[pos], ci[pos], x[pos]
 
-    out_err = float(np.abs(row_sum - out_t * scale).max(initial=0.0))
-    in_err = float(np.abs(col_sum - in_t * scale).max(initial=0.0))
-    n = len(fitted)
+    return _result(key, np.repeat("cell", len(fitted)), origins[nz_r].astype(object), dests[nz_c].astype(object),
+                   fitted, sweeps, converged, len(fitted), row_sum - out_t * scale, col_sum - in_t * scale)
+
+
+def _result(key: dict, kind: np.ndarray, origin: np.ndarray, destination: np.ndarray, value: np.ndarray,
+            sweeps: int, converged: bool, cells: int, out_error: np.ndarray, in_error: np.ndarray) -> pd.DataFrame:
+    """The fit's rows followed by its row of diagnostics."""
+    n = len(value)
     result = pd.DataFrame({
-        "kind": np.array(["cell"] * n + ["stat"], dtype=object),
-        "origin": np.append(origins[nz_r].astype(object), None),
-        "destination": np.append(dests[nz_c].astype(object), None),
-        "value": _with_null(np.append(fitted, 0.0), n),
+        "kind": np.append(kind.astype(object), "stat"),
+        "origin": np.append(origin, None),
+        "destination": np.append(destination, None),
+        "value": _with_null(np.append(value, 0.0), n),
         "sweeps": pd.array([None] * n + [sweeps], dtype="Int32"),
         "converged": pd.array([None] * n + [converged], dtype="boolean"),
-        "cells": pd.array([None] * n + [n], dtype="Int64"),
-        "max_out_error": _only_last(out_err, n),
-        "max_in_error": _only_last(in_err, n),
+        "cells": pd.array([None] * n + [cells], dtype="Int64"),
+        "max_out_error": _only_last(float(np.abs(out_error).max(initial=0.0)), n),
+        "max_in_error": _only_last(float(np.abs(in_error).max(initial=0.0)), n),
     })
     for k, v in key.items():
         result[k] = v

@@ -191,3 +191,53 @@ def test_sparse_and_dense_sweeps_agree(seed, density):
     sparse, sweeps_s, conv_s = _fit_sparse(r, c, s[r, c], out_t, in_t, 1e-10, 3000)
     assert (sweeps_d, conv_d) == (sweeps_s, conv_s)
     assert np.allclose(dense[r, c], sparse, rtol=1e-9, atol=1e-12)
+
+
+@pytest.mark.parametrize("mode", ["counts", "proportions"])
+def test_factors_of_a_filled_seed_give_the_cells_of_its_matrix(spark, mode):
+    rng = np.random.default_rng(3)
+    n_o, n_d = 7, 9
+    seed = np.where(rng.random((n_o, n_d)) < 0.3, rng.integers(1, 9, (n_o, n_d)), 0)
+    outs, ins = rng.integers(0, 50, n_o), rng.integers(1, 50, n_d)
+    if mode == "counts":
+        ins[0] += max(0, outs.sum() - ins.sum())
+        outs[0] += ins.sum() - outs.sum()
+    rows = aligned_rows(seed, outs, ins) + aligned_rows([[1, 1], [1, 1]], [30, 70], [40, 60], age=1)
+    rows += [("cell", "o1", f"d{j}", 0, "f", 0.0) for j in np.flatnonzero(seed[1] == 0)[:2]]  # observed zeros
+    grid = lambda r: None if r[0] == "cell" else (r[1] or r[2]) not in ("o5", "d8") or r[3] == 1
+    rows = [r for r in rows if "o5" != r[1] and "d8" != r[2] or r[0] != "cell"]
+    df = spark.createDataFrame([(*r, grid(r)) for r in rows], SCHEMA + ", grid boolean")
+    by_key = lambda fit: {(r["age"], r["kind"], r["origin"], r["destination"]): r for r in fit.collect()}
+    matrix = by_key(fit_strata(df, mode, 0.01, max_iter=500))
+    factors = by_key(fit_strata(df, mode, 0.01, max_iter=500, dense_limit=10))
+    assert matrix.keys() == factors.keys()
+    for k, r in matrix.items():
+        if k[1] == "cell":
+            assert factors[k]["value"] == pytest.approx(r["value"], rel=1e-7)
+        else:
+            assert (factors[k]["converged"], factors[k]["cells"]) == (r["converged"], r["cells"])
+            assert factors[k]["max_out_error"] == pytest.approx(r["max_out_error"], abs=1e-7)
+
+
+@pytest.mark.parametrize("fill", [0.0, 0.01])
+def test_many_zones_with_few_cells_fit_one_task(fill):
+    import pandas as pd
+    n = 5000
+    rng = np.random.default_rng(1)
+    zone = np.arange(n)
+    pairs = pd.DataFrame({"o": np.r_[zone, rng.integers(0, n, 4 * n)], "d": np.r_[zone[::-1], rng.integers(0, n, 4 * n)]})
+    pairs = pairs.drop_duplicates()
+    values = rng.integers(1, 20, len(pairs)).astype(float)
+    outs = np.bincount(pairs.o, values, n) + 1
+    ins = np.bincount(pairs.d, values, n) + 1
+    pdf = pd.DataFrame({"kind": np.repeat(["cell", "out", "in"], [len(pairs), n, n]),
+                        "origin": np.r_[pairs.o, zone, np.full(n, -1)], "destination": np.r_[pairs.d, np.full(n, -1), zone],
+                        "value": np.r_[values, outs, ins]})
+    got = fit_stratum(pdf, {"age": 0}, "counts", fill, 1e-6, 200)
+    stat = got[got.kind == "stat"].iloc[0]
+    assert stat.max_in_error < 1e-6 and stat.max_out_error < 1
+    if fill:
+        a, b = (got[got.kind == k].value.to_numpy(float) for k in ("out", "in"))
+        seed = np.full((n, n), fill)
+        seed[pairs.o, pairs.d] = values
+        assert np.allclose(b * (a @ seed), ins)
