@@ -42,7 +42,8 @@ def seed_grid_zones(od: DataFrame, first_year: int, last_year: int):
 def align_inputs(seed: DataFrame, margins: DataFrame, seed_fill: float = 0.0,
                  grid_origins: DataFrame | None = None,
                  grid_destinations: DataFrame | None = None,
-                 strata: Sequence[str] = STRATA, keep_grid: bool = False) -> DataFrame:
+                 strata: Sequence[str] = STRATA, keep_grid: bool = False,
+                 exclude_diagonal: bool = False) -> DataFrame:
     """Put seed and margins of each stratum on the same zone axes, by key.
 
     Per stratum present in the margins: origins are the zones with an out
@@ -57,6 +58,9 @@ def align_inputs(seed: DataFrame, margins: DataFrame, seed_fill: float = 0.0,
     With ``keep_grid`` the out/in rows carry a boolean ``grid``: whether the
     zone is an axis of the seed grid (``grid_origins``/``grid_destinations``),
     which the fit needs to place the ``seed_fill``.
+
+    With ``exclude_diagonal``, no zone flows to itself: such seed cells are
+    left out or, with a fill, listed as zero.
     """
     keys = list(strata)
     margin_strata = margins.select(*keys).distinct()
@@ -69,6 +73,8 @@ def align_inputs(seed: DataFrame, margins: DataFrame, seed_fill: float = 0.0,
     check = margin_strata.join(seed_strata, keys, "left")
     listed = seed.join(margin_strata, keys, "left_semi")
     cells = listed.where(F.col("value") != 0) if seed_fill == 0 else listed
+    if exclude_diagonal:
+        cells = cells.where(F.col("origin") != F.col("destination"))
 
     def axis(direction: str, zone_col: str, grid: DataFrame | None):
         marg = (margins.where(F.col("direction") == direction)
@@ -99,6 +105,10 @@ def align_inputs(seed: DataFrame, margins: DataFrame, seed_fill: float = 0.0,
                              F.col("value").cast("double").alias("value"))
     if keep_grid:
         cell_rows = cell_rows.withColumn("grid", F.lit(None).cast("boolean"))
-    return (cell_rows
-            .unionByName(axis("out", "origin", grid_origins))
-            .unionByName(axis("in", "destination", grid_destinations)))
+    outs, ins = axis("out", "origin", grid_origins), axis("in", "destination", grid_destinations)
+    if exclude_diagonal and seed_fill > 0:
+        own = (outs.select(*keys, "origin").join(ins.select(*keys, F.col("destination").alias("origin")), [*keys, "origin"])
+               .select(F.lit("cell").alias("kind"), "origin", F.col("origin").alias("destination"), *keys,
+                       F.lit(0.0).alias("value")))
+        cell_rows = cell_rows.unionByName(own, allowMissingColumns=True)
+    return cell_rows.unionByName(outs).unionByName(ins)

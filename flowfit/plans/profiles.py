@@ -22,6 +22,7 @@ from flowfit.operators.margins import balance_margins, build_margins, external_m
 from flowfit.operators.rounding import quantise
 from flowfit.operators.seed import align_inputs, build_seed_mean, build_seed_sum, seed_grid_zones
 from flowfit.session import work_dir
+from flowfit.sources.staging import reuse_or_build
 
 # Zones that appear in flows but publish no totals of their own.
 EXTERNAL_ZONES = ("X90000001", "X90000002")
@@ -48,6 +49,7 @@ class Profile:
     exact_gross: bool = False  # gross-flow search that always meets the external net
     nonnegative_gross: bool = False  # raise the inflow where a step would make the outflow negative
     history_distinct: bool = False  # the history given is de-duplicated already
+    exclude_diagonal: bool = False  # no flows of a zone to itself
 
     def for_year(self, year: int, history_years: int = 9) -> "Profile":
         """The same profile for another target year, from the
@@ -98,7 +100,8 @@ def model_fit(spark: SparkSession, components: DataFrame, od: DataFrame, p: Prof
     grid_o = grid_d = None
     if p.seed_fill > 0:
         grid_o, grid_d = seed_grid_zones(od, p.first_year, p.last_year)
-    aligned = align_inputs(seed, margins, p.seed_fill, grid_o, grid_d, keep_grid=p.seed_fill > 0)
+    aligned = align_inputs(seed, margins, p.seed_fill, grid_o, grid_d, keep_grid=p.seed_fill > 0,
+                           exclude_diagonal=p.exclude_diagonal)
     return fit_strata(aligned, p.mode, p.seed_fill, p.tol, p.max_iter)
 
 
@@ -111,7 +114,7 @@ def publish(fitted: DataFrame, p: Profile) -> DataFrame:
 
 
 def run_model(spark: SparkSession, components: DataFrame, od: DataFrame, p: Profile,
-              out_dir: str) -> DataFrame:
+              out_dir: str, reuse_seed: bool = False) -> DataFrame:
     """Run one profile end to end, writing its stages under ``out_dir``:
 
     * ``seed/``       the seed table;
@@ -124,11 +127,21 @@ def run_model(spark: SparkSession, components: DataFrame, od: DataFrame, p: Prof
     Each stage is written and read back, so later stages start from files
     rather than recomputing the lineage (and survive lost executors).
     Returns the published flows read back from ``flows/``.
+
+    With ``reuse_seed``, a seed that an earlier such run left there is used
+    again unless the history or the profile's seed settings have changed since.
+    Telling that takes one more scan of the history, without a shuffle.
     """
     seed_path, fit_path = f"{out_dir}/seed", f"{out_dir}/fit"
     flows_path, csv_path = f"{out_dir}/flows", f"{out_dir}/flows_csv"
-    model_seed(od, p).write.mode("overwrite").parquet(seed_path)
-    seed = spark.read.parquet(seed_path)
+    if reuse_seed:
+        window = od.where(F.col("year").between(p.first_year, p.last_year))
+        settings = {"first_year": p.first_year, "last_year": p.last_year, "aggregate": p.seed, "fill": p.seed_fill,
+                    "distinct": p.history_distinct}
+        seed = reuse_or_build(spark, seed_path, settings, window, lambda: model_seed(od, p))
+    else:
+        model_seed(od, p).write.mode("overwrite").parquet(seed_path)
+        seed = spark.read.parquet(seed_path)
     fit = model_fit(spark, components, od, p, seed)
     fit.write.mode("overwrite").partitionBy("kind").parquet(fit_path)
     fitted = (spark.read.parquet(fit_path).where(F.col("kind") == "cell")

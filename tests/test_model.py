@@ -39,3 +39,23 @@ def test_whole_job(spark, worked, tmp_path, profile, total, step):
     fit = flows.sparkSession.read.parquet(str(tmp_path / "fit"))
     assert fit.where(F.col("kind") == "stat").count() == 1
     assert flows.sparkSession.read.option("header", True).csv(str(tmp_path / "flows_csv")).count() == len(rows)
+
+
+def test_second_run_reuses_the_seed_until_the_history_changes(spark, worked, tmp_path):
+    comp, od = worked
+    seed_files = lambda: {f.name for f in (tmp_path / "seed").glob("*.parquet")}
+    run = lambda history: {tuple(r) for r in run_model(spark, comp, history, SMALL_SPARSE, str(tmp_path),
+                                                       reuse_seed=True).collect()}
+    first, written = run(od), seed_files()
+    assert run(od) == first and seed_files() == written
+    run(od.where("origin != 'A' or destination != 'Y'"))
+    assert not seed_files() & written
+
+
+@pytest.mark.parametrize("profile", [SMALL, SMALL_SPARSE])
+def test_no_flow_of_a_zone_to_itself(spark, worked, tmp_path, profile):
+    comp, od = worked
+    own = spark.createDataFrame([("A", "A", 0, "female", 2020, 90.0)], od.schema)
+    to_itself = lambda p: run_model(spark, comp, od.union(own), p, str(tmp_path / str(p.exclude_diagonal))).where(
+        "origin = destination").count()
+    assert to_itself(profile) > 0 and to_itself(replace(profile, exclude_diagonal=True)) == 0
