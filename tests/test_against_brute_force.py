@@ -7,12 +7,15 @@ import csv
 import io
 import os
 import zipfile
+from dataclasses import replace
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 
 from flowfit.plans import model, release
+from flowfit.plans.profiles import run_model
 from flowfit.plans.sql import oracle_queries
 
 IDS = ("ladcode21", "ladname21", "country", "sex", "age")
@@ -83,6 +86,29 @@ def _dense_ipf(seed, out_t, in_t, tol, cap):
     return x, cap
 
 
+def _plain_fit(seed, sent, received, counts=False, fill=0.0, grid=((), ()), cap=150_000):
+    """Fit one stratum as a full table.  ``seed`` is indexed by origin and
+    destination, the margins by zone; ``fill`` is for unlisted ``grid`` cells."""
+    origins = sorted({*sent.index, *seed.index.get_level_values(0)})
+    destinations = sorted({*received.index, *seed.index.get_level_values(1)})
+    table = np.outer(np.isin(origins, grid[0]), np.isin(destinations, grid[1])) * fill
+    table[np.searchsorted(origins, seed.index.get_level_values(0)),
+          np.searchsorted(destinations, seed.index.get_level_values(1))] = seed
+    out_m, in_m = (m.reindex(zones, fill_value=0.0).to_numpy(float) for m, zones in ((sent, origins), (received, destinations)))
+    share = lambda m: m if counts else m / max(m.sum(), 1e-300)
+    table, sweeps = _dense_ipf(table, share(out_m), share(in_m), 1e-10, cap)
+    if not counts and table.sum() > 0:
+        table *= out_m.sum() / table.sum()
+    return pd.DataFrame(table, origins, destinations), sweeps
+
+
+def _same_flows(table, flows):
+    """Whether ``flows`` (origin, destination, value) are the cells of ``table``."""
+    got = np.zeros(table.shape)
+    got[table.index.get_indexer(flows.origin), table.columns.get_indexer(flows.destination)] = flows.value
+    return np.allclose(got, table, rtol=1e-7, atol=1e-8)
+
+
 def test_flagship_fit_matches_plain_ipf(spark, data_root):
     """ipf_proportions on sf0.01 against a plain NumPy fit of the same seed
     and margins, both taken from reference SQL run by DuckDB."""
@@ -91,34 +117,80 @@ def test_flagship_fit_matches_plain_ipf(spark, data_root):
     for t in ("od_history", "components"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     aligned = con.execute(oracle_queries()["align_inputs"]).df()
-    got = model.ipf_proportions(spark, data_dir).toPandas()
-    fitted = {(r.origin, r.destination, r.age, r.sex): r.value for r in got.itertuples()}
+    fitted = dict(list(model.ipf_proportions(spark, data_dir).toPandas().groupby(["age", "sex"])))
     diagnostics = {(r.age, r.sex): r for r in model.ipf_fit_diagnostics(spark, data_dir).toPandas().itertuples()}
-    checked = 0
-    for (age, sex), part in aligned.groupby(["age", "sex"]):
-        if checked >= 12:
-            break
-        outs = part[part.kind == "out"]
-        ins = part[part.kind == "in"]
-        cells = part[part.kind == "cell"]
-        oi = {z: i for i, z in enumerate(outs.origin)}
-        di = {z: j for j, z in enumerate(ins.destination)}
-        seed = np.zeros((len(oi), len(di)))
-        for r in cells.itertuples():
-            seed[oi[r.origin], di[r.destination]] = r.value
-        out_m, in_m = outs.value.to_numpy(), ins.value.to_numpy()
-        x, sweeps = _dense_ipf(seed, out_m / out_m.sum(), in_m / in_m.sum(), 1e-10, 150_000)
-        x = x / x.sum() * out_m.sum()
-        d = diagnostics[(age, sex)]
-        assert d.sweeps == sweeps and bool(d.converged) == (sweeps < 150_000)
-        assert d.cells == int((x > 0).sum())
-        assert d.max_out_error == pytest.approx(np.abs(x.sum(axis=1) - out_m).max(), abs=1e-6)
-        for (o, i), (d, j) in ((a, b) for a in oi.items() for b in di.items()):
-            expected = x[i, j]
-            value = fitted.get((o, d, age, sex), 0.0)
-            assert value == pytest.approx(expected, rel=1e-9, abs=1e-9)
-        checked += 1
-    assert checked == 12
+    strata = dict(list(aligned.groupby(["age", "sex"])))
+    assert strata.keys() == diagnostics.keys() and len(strata) > 100
+    for key, part in strata.items():
+        of = lambda kind, *zone: part[part.kind == kind].set_index([*zone]).value
+        sent = of("out", "origin")
+        table, sweeps = _plain_fit(of("cell", "origin", "destination"), sent, of("in", "destination"))
+        d = diagnostics[key]
+        assert d.sweeps == sweeps and d.converged == (sweeps < 150_000)
+        assert d.cells == (table > 0).sum().sum()
+        assert d.max_out_error == pytest.approx((table.sum(axis=1) - sent).abs().max(), abs=1e-6)
+        assert _same_flows(table, fitted[key])
+
+
+def test_filled_fit_matches_plain_ipf(spark, data_root):
+    """Fitted counts of the smoothed profile for every stratum of sf0.1."""
+    data_dir = f"{data_root}/sf0.1"
+    frames = [q(spark, data_dir).toPandas() for q in (model.build_seed_mean, model.balance_margins, model.ipf_counts)]
+    seeds, margins, fitted = (dict(list(f.groupby(["age", "sex"]))) for f in frames)
+    history = pd.read_parquet(f"{data_dir}/od_history.parquet", columns=["origin", "destination", "year"])
+    history = history[history.year.between(2018, 2020)]
+    grid = [history[side].unique() for side in ("origin", "destination")]
+    assert margins.keys() == fitted.keys()
+    for key, part in margins.items():
+        sent, received = (part[part.direction == d].set_index("zone").value for d in ("out", "in"))
+        seed = seeds[key].set_index(["origin", "destination"]).value
+        table, _ = _plain_fit(seed, sent, received, True, 0.01, grid, 40_000)
+        assert _same_flows(table, fitted[key])
+
+
+def test_backtest_matches_plain_scores(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    history = pd.read_parquet(f"{data_dir}/od_history.parquet").drop_duplicates()
+    cell, strata = ["origin", "destination"], ["age", "sex"]
+    past = history[history.year.between(2013, 2021)].groupby([*strata, *cell]).value.sum()
+    seen = history[history.year == 2022].dropna().groupby([*strata, *cell]).value.sum()
+    margins = model.model_margins(*model._inputs(spark, data_dir), model.P.for_year(2022)).toPandas()
+    margins = dict(list(margins.groupby(strata)))
+    report = model.backtest_sparse_fit(spark, data_dir).toPandas()
+    assert set(zip(report.age, report.sex)) >= margins.keys()
+    for r in report.itertuples():
+        key, observed = (r.age, r.sex), seen.get((r.age, r.sex), seen.iloc[:0].droplevel(strata))
+        part = margins[key]
+        sent, received = (part[part.direction == d].set_index("zone").value for d in ("out", "in"))
+        seed = past[key]
+        fitted = _plain_fit(seed[seed > 0], sent, received)[0].stack()
+        both = pd.DataFrame({"f": fitted[fitted > 0], "o": observed}).fillna(0.0)
+        assert (r.cells_observed, r.cells_fitted, r.cells_both) == (
+            (both.o > 0).sum(), (both.f > 0).sum(), (both.min(axis=1) > 0).sum())
+        assert (r.observed_total, r.fitted_total, r.total_abs_error) == pytest.approx(
+            (both.o.sum(), both.f.sum(), (both.f - both.o).abs().sum()), abs=1e-6)
+
+
+def test_prepared_releases_match_python_parse(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    staged = release.prepare_release_components(spark, data_dir).toPandas()
+    expected = pd.DataFrame(_brute_long(data_dir))
+    assert len(staged) == len(expected)
+    assert sorted(staged.groupby("year").value.agg(["size", "count", "sum"]).round(3).itertuples()) == sorted(
+        expected.groupby(5)[7].agg(["size", "count", "sum"]).round(3).itertuples())
+
+
+def test_exact_search_meets_the_external_net(spark, data_root):
+    """The exact job publishes flows of every stratum that has any, also where
+    the plain search fails."""
+    data_dir = f"{data_root}/sf0.001"
+    flows = model.model_flows_sparse_exact(spark, data_dir).toPandas()
+    margins = model.model_margins(*model._inputs(spark, data_dir), replace(model.P, exact_gross=True)).toPandas()
+    assert (margins.value >= 0).all() and np.allclose(flows.value * 5, (flows.value * 5).round())
+    sent = margins[margins.direction == "out"].groupby(["age", "sex"]).value.sum()
+    published = flows.groupby(["age", "sex"]).value.sum()
+    # A stratum whose seed can't reach its margins publishes nothing.
+    assert len(published) > 100 and np.allclose(published, sent[published.index])
 
 
 def test_flagship_laws(spark, data_root):
@@ -164,19 +236,16 @@ def test_rounding_impact_matches_pandas(spark, data_root):
         assert r.max_zone_change == pytest.approx(change, abs=1e-9)
 
 
-def test_rolling_years_match_single_runs(spark, data_root):
-    """The back series' 2023 rows equal the flagship's, and every year keeps
-    the flagship's laws (multiples of 0.2, positive)."""
+def test_rolling_years_match_single_runs(spark, data_root, tmp_path):
     data_dir = f"{data_root}/sf0.01"
     rolling = model.model_flows_rolling_years(spark, data_dir).toPandas()
     assert set(rolling.year) == {2021, 2022, 2023}
-    steps = rolling.value * 5
-    assert (rolling.value > 0).all() and np.allclose(steps, steps.round(), atol=1e-9)
-    flagship = model.model_flows_sparse(spark, data_dir).toPandas()
     key = ["origin", "destination", "age", "sex"]
-    latest = rolling[rolling.year == 2023].merge(flagship, on=key, how="outer", suffixes=("", "_single"))
-    assert latest.value.notna().all() and latest.value_single.notna().all()
-    assert np.allclose(latest.value, latest.value_single, atol=1e-9)
+    for year, flows in rolling.groupby("year"):
+        single = run_model(spark, *model._inputs(spark, data_dir), model.FLAGSHIP.for_year(year),
+                           str(tmp_path / str(year))).toPandas()
+        both = flows.merge(single, on=key, how="outer", suffixes=("", "_single"))
+        assert np.allclose(both.value, both.value_single, atol=1e-9)
 
 
 def test_published_margin_drift_matches_pandas(spark, data_root):
