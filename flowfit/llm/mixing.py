@@ -22,6 +22,7 @@ from flowfit.operators.tables import sort_with_position
 MAX_PASSES = 3
 SOURCES_AT_ONCE = 10_000
 BLOCK_DOCS = 64
+MIN_BUCKETS = 1024
 
 
 def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator, first: int = 0):
@@ -63,7 +64,7 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...]) -> DataFrame:
 
 
 def mix_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), shards: int = 64,
-             blocks: int = 1024, seed: int = 0) -> DataFrame:
+             bucket_docs: int = 1 << 17, seed: int = 0) -> DataFrame:
     """For every row of ``docs`` (``doc_id``, ``text``, ``source``): doc_id,
     size in words, source_size, target of its source in words, taken (words
     that the mix takes from it, repeats counted) and shards, an array with
@@ -73,14 +74,20 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), shards: in
     source is a source of its own.  The plan depends on the rows, ``seed``
     and the settings alone, not on partitions; rows that repeat a ``doc_id``
     are planned alike.  Choose ``shards`` so that one fits a task.
+
+    Documents are dealt into as many buckets as keep about ``bucket_docs`` of
+    them in each, since a task orders those of one block in memory.
     """
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
     rows = saved(docs.select("doc_id", "source", words.cast("long").alias("size"),
-                             F.xxhash64(F.lit(seed), "doc_id").alias("deal"))
-                 .withColumn("bucket", F.pmod("deal", F.lit(blocks)).cast("int")))
+                             F.xxhash64(F.lit(seed), "doc_id").alias("deal")))
+    blocks = max(MIN_BUCKETS, rows.count() // bucket_docs)
+    rows = rows.withColumn("bucket", F.pmod("deal", F.lit(blocks)).cast("int"))
     of_source = F.sum("docs").over(Window.partitionBy("source"))
+    of_source_blocks = F.greatest(F.least(F.lit(MIN_BUCKETS), F.ceil(of_source / BLOCK_DOCS)),
+                                  F.ceil(of_source / bucket_docs))
     buckets = saved(rows.groupBy("source", "bucket").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("docs"))
-                    .withColumn("block", F.pmod("bucket", F.least(F.lit(blocks), F.ceil(of_source / BLOCK_DOCS)).cast("int"))))
+                    .withColumn("block", F.pmod("bucket", F.least(F.lit(blocks), of_source_blocks).cast("int"))))
     dealt = buckets.groupBy("source", "block").agg(F.sum("words").alias("words"))
     targets = source_targets(dealt.groupBy("source").agg(F.sum("words").alias("source_size")), weights)
 
