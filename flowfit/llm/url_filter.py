@@ -46,20 +46,29 @@ def apply_rules(rules: Sequence[Rule], host: Column, path: Column) -> tuple[Colu
     return name, verdict
 
 
+def _parent_edges(host: Column) -> Column:
+    """Edges from a host to its parent domain, from there to the next and so on
+    down to two labels, and back.  Numeric addresses have no parents."""
+    labels = F.split(host, r"\.")
+    name = lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
+    edge = lambda source, target: F.struct(source.alias("source"), target.alias("target"))
+    return F.when((F.size(labels) > 2) & ~host.rlike(r"\.\d+(:\d*)?$"), F.flatten(F.transform(
+        F.sequence(F.lit(1), F.size(labels) - 2),
+        lambda i: F.array(edge(name(i), name(i + 1)), edge(name(i + 1), name(i)))))).otherwise(F.array())
+
+
 def host_edges(pages: DataFrame) -> DataFrame:
     """Distinct links between different hosts (``source``, ``target``): those
-    of the pages (``host``, ``html``), and between each host and its parent
-    domain, which answers for it, both ways."""
+    of the pages (``host``, ``html``), and between each host, with or without
+    pages, and all its parent domains, which answer for it, both ways."""
     links = (pages.where(F.col("host") != "")
-             .select(F.col("host").alias("source"),
-                     F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)))).alias("target"))
+             .select(F.col("host").alias("source"), F.explode(F.array_distinct(F.concat(
+                 F.array("host"), F.coalesce(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)), F.array()))))
+                 .alias("target"))
              .select("source", lower_ascii(F.col("target")).alias("target")).distinct())
-    hosts = pages.select(F.col("host").alias("source")).where(F.col("source") != "").distinct()
-    parents = hosts.where(F.size(F.split("source", r"\.")) > 2).select(
-        "source", F.regexp_extract("source", r"^[^.]*\.(.*)$", 1).alias("target"))
-    return (links.unionByName(parents)
-            .unionByName(parents.select(F.col("target").alias("source"), F.col("source").alias("target")))
-            .where(F.col("source") != F.col("target")).distinct())
+    return (links.select(F.explode(F.concat(F.array(F.struct("source", "target")), _parent_edges(F.col("source")),
+                                            _parent_edges(F.col("target")))).alias("edge"))
+            .select("edge.*").where(F.col("source") != F.col("target")).distinct())
 
 
 def host_scores(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, rounds: int = 15) -> DataFrame:
