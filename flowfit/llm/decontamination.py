@@ -3,14 +3,14 @@
 Numbers, names and units are replaced by placeholders, so that a question
 keeps its template when its parameters change.  Windows of the template are
 hashed and joined with those of the benchmark; windows that match at one
-offset form a passage.  A passage counts if it covers enough of the question
-and its parameters were replaced consistently: each value of the question by
-one value throughout.
+offset form a passage.  A passage counts if it covers enough of the question and its
+parameters were replaced consistently: each value of the question by one
+value throughout.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowfit.llm.common import let, saved
@@ -19,14 +19,40 @@ UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "ml", "l", "s", "min", "h", "km
          "pounds", "metres", "meters", "litres", "liters", "seconds", "minutes", "hours", "days", "weeks", "years",
          "euros", "dollars", "percent")
 NAME = r"(?<=[\p{L},;]\s)(\p{Lu}\p{Ll}+)"
-TOKEN = r"@?\p{L}+|\d+(?:[.,]\d+)*"
+OPENING = r"(?<![\p{L}@])(\p{Lu}\p{Ll}+)"
+TOKEN = r"[@<]?\p{L}+|\d+(?:[.,]\d+)*"
+SHIFT = 0
+
+
+def _marked(text: Column) -> Column:
+    """Lower-case words and numbers of a text without punctuation.  Capitalised
+    words inside a sentence are taken for names and marked ``@``; those that open
+    a sentence are marked ``<``."""
+    names = F.regexp_replace(F.coalesce(text, F.lit("")), NAME, "@$1")
+    return F.regexp_extract_all(F.lower(F.regexp_replace(names, OPENING, "<$1")), F.lit(TOKEN), F.lit(0))
+
+
+def _opened(marked: Column, names: Column | None = None) -> Column:
+    """Words without ``<``; those that are among ``names`` become names."""
+    def word(w: Column) -> Column:
+        bare = F.substring(w, 2, 2 ** 31 - 1)
+        if names is None:
+            return F.when(w.startswith("<"), bare).otherwise(w)
+        name = F.concat(F.lit("@"), bare)
+        return F.when(~w.startswith("<"), w).when(F.array_contains(names, name), name).otherwise(bare)
+
+    return F.transform(marked, word)
+
+
+def _names(marked: Column) -> Column:
+    found = F.filter(marked, lambda w: w.startswith("@"))
+    return F.array_distinct(F.split(F.array_join(found, " "), r"\s"))
 
 
 def tokens(text: Column) -> Column:
-    """Lower-case words and numbers of a text without punctuation; a
-    capitalised word inside a sentence is taken for a name and marked ``@``."""
-    marked = F.regexp_replace(F.coalesce(text, F.lit("")), NAME, "@$1")
-    return F.regexp_extract_all(F.lower(marked), F.lit(TOKEN), F.lit(0))
+    """Words and numbers of a text, names marked ``@``.  A capitalised word that
+    opens a sentence is a name if the text also has it inside a sentence."""
+    return let(_marked(text), lambda m: let(_names(m), lambda names: _opened(m, names)))
 
 
 def template(words: Column) -> Column:
@@ -38,20 +64,50 @@ def template(words: Column) -> Column:
                        .when(w.isin(*UNITS) & after_number(i), "%").otherwise(w))
 
 
-def windows(text: Column, width: int) -> Column:
-    """Hashes of all windows of ``width`` template tokens, in order."""
-    return let(tokens(text), lambda words: let(template(words), lambda t: F.when(
+def _hashes(words: Column, width: int) -> Column:
+    return let(template(words), lambda t: F.when(
         F.size(t) >= width, F.transform(F.sequence(F.lit(1), F.size(t) - width + 1),
-                                        lambda i: F.xxhash64(F.slice(t, i, width))))))
+                                        lambda i: F.xxhash64(F.slice(t, i, width)))))
 
 
-def _consistent(question: Column, passage: Column) -> Column:
-    """Whether every parameter of the question stands for one value of the passage."""
-    slots = F.filter(F.arrays_zip(question.alias("q"), template(question).alias("t"), passage.alias("p")),
-                     lambda s: s["t"].isin("0", "@", "%") & s["p"].isNotNull())
-    pairs = F.array_distinct(F.transform(slots, lambda s: F.struct(s["t"], s["q"], s["p"])))
-    values = F.array_distinct(F.transform(slots, lambda s: F.struct(s["t"], s["q"])))
-    return F.size(pairs) == F.size(values)
+def windows(text: Column, width: int) -> Column:
+    """Hashes of all windows of ``width`` template tokens, in order."""
+    return let(tokens(text), lambda words: _hashes(words, width))
+
+
+def _readings(text: Column, width: int) -> Column:
+    """For each window its hashes: with the words that open sentences as they
+    are and, if that differs, as names.  Whether such a word is a name can turn
+    on text around the question, so both are looked up."""
+    return let(_marked(text), lambda m: let(_names(m), lambda names: F.transform(
+        F.arrays_zip(_hashes(_opened(m), width).alias("a"), _hashes(_opened(m, names), width).alias("b")),
+        lambda w: F.array_distinct(F.array(w["a"], w["b"])))))
+
+
+def _bare(words: Column) -> Column:
+    return F.translate(F.array_join(words, " "), "\n\t\r@", "   ")
+
+
+def _consistent(question: Column, passage: Column, parts: Column, width: int) -> Column:
+    """Whether every parameter of the question stands for one value of the
+    passage.  ``parts`` holds the windows found at each offset; where several
+    offsets fit a word, the one with most windows counts."""
+    covered = lambda part: F.array_distinct(F.flatten(F.transform(
+        part["items"], lambda i: F.sequence(i, i + width - 1))))
+    none = F.array()
+    aligned = F.aggregate(
+        F.reverse(F.array_sort(F.transform(parts, lambda p: F.struct(F.size(p["items"]).alias("n"), p["position"].alias("position"), p["items"].alias("items"))))),
+        F.struct(none.cast("array<int>").alias("seen"), none.cast("array<struct<q:int,p:int>>").alias("pairs")),
+        lambda done, part: let(F.array_except(covered(part), done["seen"]), lambda new: F.struct(
+            F.concat(done["seen"], new).alias("seen"),
+            F.concat(done["pairs"], F.transform(new, lambda i: F.struct(
+                i.alias("q"), (i + part["position"]).alias("p")))).alias("pairs"))))["pairs"]
+    value = lambda words, i: F.translate(F.get(words, i), "@", "")
+    slots = let(template(question), lambda t: F.transform(
+        F.filter(aligned, lambda s: F.get(t, s["q"]).isin("0", "@", "%")),
+        lambda s: F.struct(F.get(t, s["q"]).alias("t"), value(question, s["q"]).alias("q"), value(passage, s["p"]).alias("p"))))
+    return let(slots, lambda s: F.size(F.array_distinct(s)) == F.size(F.array_distinct(
+        F.transform(s, lambda x: F.struct(x["t"], x["q"])))))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, coverage: float = 0.8,
@@ -74,10 +130,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, coverage
     sought = known.select("item_id", "version", "item_at", "window")
     if known.count() <= broadcast_rows:
         sought = F.broadcast(sought)
-    found = (docs.select("doc_id", F.posexplode(windows(F.col("text"), width)).alias("at", "window"))
-             .join(sought, "window")
+    found = (docs.select("doc_id", F.posexplode(_readings(F.col("text"), width)).alias("at", "readings"))
+             .select("doc_id", "at", F.explode("readings").alias("window")).join(sought, "window")
              .groupBy("doc_id", "item_id", "version", (F.col("at") - F.col("item_at")).alias("position"))
-             .agg(F.count_distinct("item_at").alias("n")))
+             .agg(F.sort_array(F.collect_set("item_at")).alias("items")))
+    item = Window.partitionBy("doc_id", "item_id", "version").orderBy("position").rangeBetween(-SHIFT, SHIFT)
+    found = (found.withColumn("parts", F.collect_list(F.struct("position", "items")).over(item))
+             .withColumn("n", F.size(F.array_distinct(F.flatten("parts.items"))))
+             .withColumn("rank", F.struct("n", F.size("items").alias("own"), (-F.col("position")).alias("early")))
+             .withColumn("best", F.max("rank").over(item)).where(F.col("rank") == F.col("best")))
     items = known.groupBy("item_id", "version", "question").agg(F.count(F.lit(1)).alias("windows"))
     passages = saved(found.join(items, ["item_id", "version"]).withColumn("coverage", F.col("n") / F.col("windows"))
                      .where(F.col("coverage") >= coverage))
@@ -85,11 +146,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, coverage
     named = passages.select("doc_id").distinct()
     named = F.broadcast(named) if named.count() <= broadcast_rows else named
     texts = docs.select("doc_id", "text").join(named, "doc_id")
-    plain = lambda words: F.translate(F.array_join(words, " "), "@", "")
+    first = F.array_min(F.transform("parts", lambda p: F.struct(p["items"][0].alias("item"), p["position"].alias("position"))))
     start = F.greatest(F.col("position"), F.lit(0))
-    return (passages.join(texts, "doc_id")
-            .withColumn("question", F.slice("question", start - F.col("position") + 1, F.size("question")))
-            .withColumn("passage", let(tokens(F.col("text")), lambda t: F.slice(t, start + 1, F.size("question"))))
-            .where(_consistent(F.col("question"), F.col("passage")))
+    return (passages.join(texts, "doc_id").withColumn("words", tokens(F.col("text")))
+            .where(_consistent(F.col("question"), F.col("words"), F.col("parts"), width))
+            .withColumn("position", first["position"])
             .select("doc_id", "item_id", "position", "coverage",
-                    (plain("question") == plain("passage")).alias("verbatim")).distinct())
+                    (_bare(F.slice("question", start - F.col("position") + 1, F.size("question")))
+                     == _bare(F.slice("words", start + 1, F.size("question")))).alias("verbatim")).distinct())
