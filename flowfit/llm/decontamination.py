@@ -3,7 +3,8 @@
 Numbers, names and units are replaced by placeholders, so that a question
 keeps its template when its parameters change.  Windows of the template are
 hashed and joined with those of the benchmark; windows that match at one
-offset form a passage.  A passage counts if it covers enough of the question and its
+offset, or at neighbouring ones where words were added or left out, form a
+passage.  A passage counts if it covers enough of the question and its
 parameters were replaced consistently: each value of the question by one
 value throughout.
 """
@@ -20,14 +21,14 @@ UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "ml", "l", "s", "min", "h", "km
          "euros", "dollars", "percent")
 NAME = r"(?<=[\p{L},;]\s)(\p{Lu}\p{Ll}+)"
 OPENING = r"(?<![\p{L}@])(\p{Lu}\p{Ll}+)"
-TOKEN = r"[@<]?\p{L}+|\d+(?:[.,]\d+)*"
-SHIFT = 0
+TOKEN = r"@\p{L}+(?:\s@\p{L}+)*|<?\p{L}+|\d+(?:[.,]\d+)*"
+SHIFT = 3
 
 
 def _marked(text: Column) -> Column:
     """Lower-case words and numbers of a text without punctuation.  Capitalised
-    words inside a sentence are taken for names and marked ``@``; those that open
-    a sentence are marked ``<``."""
+    words inside a sentence are taken for a name, which is one word with ``@``
+    before each part; those that open a sentence are marked ``<``."""
     names = F.regexp_replace(F.coalesce(text, F.lit("")), NAME, "@$1")
     return F.regexp_extract_all(F.lower(F.regexp_replace(names, OPENING, "<$1")), F.lit(TOKEN), F.lit(0))
 
@@ -96,7 +97,8 @@ def _consistent(question: Column, passage: Column, parts: Column, width: int) ->
         part["items"], lambda i: F.sequence(i, i + width - 1))))
     none = F.array()
     aligned = F.aggregate(
-        F.reverse(F.array_sort(F.transform(parts, lambda p: F.struct(F.size(p["items"]).alias("n"), p["position"].alias("position"), p["items"].alias("items"))))),
+        F.reverse(F.array_sort(F.transform(parts, lambda p: F.struct(
+            F.size(p["items"]).alias("n"), p["position"].alias("position"), p["items"].alias("items"))))),
         F.struct(none.cast("array<int>").alias("seen"), none.cast("array<struct<q:int,p:int>>").alias("pairs")),
         lambda done, part: let(F.array_except(covered(part), done["seen"]), lambda new: F.struct(
             F.concat(done["seen"], new).alias("seen"),
