@@ -78,6 +78,12 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), shards: in
     Documents are dealt into as many buckets as keep about ``bucket_docs`` of
     them in each, since a task orders those of one block in memory.
     """
+    return _plan_by_source(docs, weights, shards, bucket_docs, seed).drop("source")
+
+
+def _plan_by_source(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), shards: int = 64,
+                    bucket_docs: int = 1 << 17, seed: int = 0) -> DataFrame:
+    """``mix_plan`` with the ``source`` of every row."""
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
     rows = saved(docs.select("doc_id", "source", words.cast("long").alias("size"),
                              F.xxhash64(F.lit(seed), "doc_id").alias("deal")))
@@ -145,16 +151,18 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), shards: in
     whole, cut = placed_rows.where(~F.col("cut")), placed_rows.where("cut")
     cut = cut.groupBy("source", "block").applyInPandas(fill, cut.schema)
     return whole.unionByName(cut).select(
-        "doc_id", "size", "source_size", "target", (F.size("shards") * F.col("size")).alias("taken"), "shards")
+        "doc_id", "source", "size", "source_size", "target", (F.size("shards") * F.col("size")).alias("taken"), "shards")
 
 
 def mixed_documents(docs: DataFrame, shards: int = 64, seed: int = 0, **settings) -> DataFrame:
     """The mix itself: the rows of ``docs``, one for each copy taken, with
     columns ``mix_shard`` and ``mix_order`` added (replacing any of these
-    names).  Shards are shuffled in themselves and lie together."""
-    plan = (mix_plan(docs, shards=shards, seed=seed, **settings).dropDuplicates(["doc_id"])
-            .select(F.col("doc_id").alias("mix_id"), F.posexplode("shards").alias("mix_copy", "mix_shard")))
-    rows = docs.drop("mix_shard", "mix_order", "mix_copy", "mix_id")
-    return (rows.join(plan, rows["doc_id"].eqNullSafe(plan["mix_id"]))
-            .withColumn("mix_order", F.xxhash64(F.lit(seed + 2), "mix_id", "mix_copy")).drop("mix_id", "mix_copy")
+    names).  Shards are shuffled in themselves and lie together.  Rows with the
+    same ``doc_id``, or none, follow one plan in each source."""
+    plan = (_plan_by_source(docs, shards=shards, seed=seed, **settings).dropDuplicates(["doc_id", "source"])
+            .select(F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source"), F.posexplode("shards").alias("mix_copy", "mix_shard")))
+    rows = docs.drop("mix_shard", "mix_order", "mix_copy", "mix_id", "mix_source")
+    return (rows.join(plan, rows["doc_id"].eqNullSafe(plan["mix_id"]) & rows["source"].eqNullSafe(plan["mix_source"]))
+            .withColumn("mix_order", F.xxhash64(F.lit(seed + 2), "mix_id", "mix_copy"))
+            .drop("mix_id", "mix_source", "mix_copy")
             .repartitionByRange(shards, "mix_shard", "mix_order").sortWithinPartitions("mix_shard", "mix_order"))
