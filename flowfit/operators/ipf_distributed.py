@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowfit.session import work_dir
+from flowfit.session import discard, work_dir
 
 
 def _stratum_error(keys, text):
@@ -133,6 +133,8 @@ def fit_distributed(aligned: DataFrame, mode: str, tol: float, max_iter: int,
         (frozen.unionByName(new_a).unionByName(new_b).repartition(*keys, "zone")
          .write.parquet(f"{folder}/{sweep}"))
         factors = spark.read.parquet(f"{folder}/{sweep}")
+        if sweep > 2:  # the last two sweeps are still compared
+            discard(spark, f"{folder}/{sweep - 2}")
         if sweep % 10 == 0 and (factors.agg(F.max("f")).first()[0] or 0) > fold_above:
             cells, factors = _folded(cells, factors, keys)
             prev = None  # the next change is measured from the folded cells

@@ -77,12 +77,13 @@ def external_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     comp, od = _inputs(spark, data_dir)
-    return model_margins(comp, od, P)
+    return model_margins(comp, od, P, negative=True)
 
 
 def balance_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced 2021 margins of the smoothed profile."""
-    return model_margins(_wide_components(spark, data_dir), od_history(spark, data_dir), SMOOTHED)
+    return model_margins(_wide_components(spark, data_dir), od_history(spark, data_dir), SMOOTHED,
+                         negative=True)
 
 
 def margin_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def build_seed_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     comp, od = _inputs(spark, data_dir)
-    seed, margins = model_inputs(spark, comp, od, P)
+    seed, margins = model_inputs(spark, comp, od, P, negative=True)
     return align(seed, margins)
 
 
@@ -186,7 +187,7 @@ def backtest_sparse_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit 2022 from 2013-2021 and score the unrounded fit against the
     observed 2022 flows."""
     comp, od = _inputs(spark, data_dir)
-    fitted = fitted_cells(model_fit(spark, comp, od, P.for_year(2022)))
+    fitted = fitted_cells(model_fit(spark, comp, od, FLAGSHIP.for_year(2022)))
     observed = (history_window(od, 2022, 2022, non_null="value")
                 .groupBy(*CELL).agg(F.sum("value").alias("value")))
     return backtest_score(fitted, observed)
@@ -195,7 +196,7 @@ def backtest_sparse_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     comp, od = _inputs(spark, data_dir)
     history = history_window(od, P.first_year, P.last_year, non_null="value")
-    return coverage(model_seed(od, P), model_margins(comp, od, P), history, P.external)
+    return coverage(model_seed(od, P), model_margins(comp, od, P, negative=True), history, P.external)
 
 
 def rounding_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,8 +216,8 @@ def published_margin_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     flows, the fit's error and the change that rounding makes."""
     comp, od = _inputs(spark, data_dir)
     root = job_dir(spark, "published_margin_drift", data_dir)
-    seed, margins = model_inputs(spark, comp, od, P)
-    model_fit(spark, comp, od, P, seed).write.mode("overwrite").partitionBy("kind").parquet(f"{root}/fit")
+    seed, margins = model_inputs(spark, comp, od, FLAGSHIP)
+    model_fit(spark, comp, od, FLAGSHIP, seed).write.mode("overwrite").partitionBy("kind").parquet(f"{root}/fit")
     unrounded = spark.read.parquet(f"{root}/fit").where(F.col("kind") == "cell").select(*CELL, "value")
     published = round_step(unrounded, "value", CELL, STRATA, min_fraction=P.min_fraction,
                            random_seed=P.random_seed)

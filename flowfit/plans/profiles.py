@@ -61,12 +61,14 @@ SPARSE = Profile("sparse", 2023, 2014, 2022, "sum", 0.0, False, "proportions", 1
 SMOOTHED = Profile("smoothed", 2021, 2018, 2020, "mean", 0.01, True, "counts", 40_000, 10)
 
 
-def model_margins(components: DataFrame, od: DataFrame, p: Profile) -> DataFrame:
+def model_margins(components: DataFrame, od: DataFrame, p: Profile, negative: bool = False) -> DataFrame:
     """Targets of the fit: reported margins plus modelled external margins,
-    truncated to whole numbers, balanced for the smoothed profile."""
+    truncated to whole numbers, balanced for the smoothed profile.  A negative
+    reported total is an error, or with ``negative`` a margin like any other,
+    for reports on the totals as published."""
     od = reject_bad_rows(od, [*CELL, "year"], "history")
     components = reject_bad_rows(components, ["zone", "age", "sex", "year", "component"], "components",
-                                 signed=F.col("component").endswith("_net"))
+                                 signed=F.col("component").endswith("_net") | F.lit(negative))
     ext = external_margins(components, od, p.year, p.first_year, p.last_year, p.external, p.jump_scale,
                            exact=p.exact_gross, distinct=not p.history_distinct,
                            nonnegative=p.nonnegative_gross)
@@ -83,12 +85,12 @@ def model_seed(od: DataFrame, p: Profile) -> DataFrame:
 
 
 def model_inputs(spark: SparkSession, components: DataFrame, od: DataFrame, p: Profile,
-                 seed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                 seed: DataFrame | None = None, negative: bool = False) -> tuple[DataFrame, DataFrame]:
     """Seed and margins of a profile, each computed once and saved in the
     shared work folder: alignment reads both several times, and neither is
     larger than zones squared per stratum."""
     work_dir(spark)
-    margins = model_margins(components, od, p).checkpoint(eager=True)
+    margins = model_margins(components, od, p, negative).checkpoint(eager=True)
     seed = model_seed(od, p).checkpoint(eager=True) if seed is None else seed
     return seed, margins
 

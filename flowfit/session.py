@@ -55,6 +55,13 @@ def work_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote itself and needs no more."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def job_dir(spark: SparkSession, name: str, source: str) -> str:
     """A stable sub-folder of the work folder for one job's outputs over one
     source folder, so that runs over different sources keep apart."""

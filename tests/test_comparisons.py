@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowfit.plans import comparisons
-from flowfit.plans.model import FLAGSHIP
+from flowfit.plans.model import FLAGSHIP, backtest_sparse_fit, published_margin_drift
 from flowfit.plans.profiles import model_margins
 from flowfit.sources.tables import components, od_history
 
@@ -30,3 +30,23 @@ def test_seed_choices_share_observations(spark, small_dir):
         assert r.new_flow == 0
         assert r.observed_total == pytest.approx(by["nominal"][k].observed_total)
     assert sum(r.new_flow for r in by["nominal"].values()) > 0
+
+
+def test_strata_without_history_are_left_unfitted(spark):
+    cell = "origin string, destination string, age int, sex string, value double"
+    seed = spark.createDataFrame([("A", "B", 0, "f", 3.0), ("A", "B", 1, "m", 3.0)], cell)
+    margins = spark.createDataFrame([(d, z, age, sex, 3) for d, z in (("out", "A"), ("in", "B"))
+                                     for age, sex in ((0, "f"), (0, "m"), (7, "f"))],
+                                    "direction string, zone string, age int, sex string, value long")
+    fitted = lambda fill: {(r.age, r.sex) for r in comparisons._fit(seed, margins, FLAGSHIP, fill).collect()}
+    assert fitted(0.0) == {(0, "f")} and fitted(0.01) == {(0, "f"), (0, "m")}
+
+
+def test_one_and_many_tasks_fit_alike(spark, small_dir):
+    rows = comparisons.model_flows_distributed_check(spark, small_dir).collect()
+    assert rows and all(r.agree for r in rows)
+
+
+def test_backtest_uses_margins_that_can_be_fitted(spark, small_dir):
+    assert backtest_sparse_fit(spark, small_dir).where("fitted_total > 0").count() > 0
+    assert published_margin_drift(spark, small_dir).count() > 0

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from flowfit.operators import margins as M
+from flowfit.operators.quality import margin_totals_check
+from flowfit.plans.profiles import SPARSE, model_margins
 
 # (base_in, base_out, target_net) -> (inflow, outflow), worked by hand.
 GROSS_CASES = [
@@ -94,3 +99,15 @@ def test_balance_margins(spark, outs, total_in, expected):
     df = spark.createDataFrame(rows, "direction string, zone string, age int, sex string, value long")
     got = {r["zone"]: r["value"] for r in M.balance_margins(df).where("direction = 'out'").collect()}
     assert tuple(got[z] for z in "ABC") == expected
+
+
+def test_reported_margins_may_be_negative_but_the_model_rejects_them(spark, worked):
+    """One outflow is made negative for the test; truncation goes toward zero."""
+    comp, od = worked
+    comp = comp.withColumn("value", F.expr("if(zone = 'A' and component = 'internal_out', -2.9, value)"))
+    p = replace(SPARSE, external=("X", "Y")).for_year(2021, 2)
+    margins = model_margins(comp, od, p, negative=True)
+    assert margins.where("zone = 'A' and direction = 'out'").first().value == -2
+    assert margin_totals_check(margins).first().negative_margins == 1
+    with pytest.raises(PySparkException, match="negative value"):
+        model_margins(comp, od, p).collect()
