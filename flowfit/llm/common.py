@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowfit.session import work_dir
 
+LETTERS_AT_ONCE = 1_000_000
+
 
 def saved(df: DataFrame) -> DataFrame:
     """``df`` written to the cluster's shared checkpoint folder and read from
@@ -17,6 +23,25 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like ``saved``, for tables that are made from each other in a loop:
+    Spark sizes up a table that it reads from files anew, while estimates for
+    a checkpoint multiply with every join."""
+    path = f"{work_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def short_batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in parts whose ``text`` has about LETTERS_AT_ONCE
+    letters in all, or one row if that is longer."""
+    letters = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(letters, dtype=np.int64) // LETTERS_AT_ONCE
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    for start, end in zip(first, [*first[1:], batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once per row, even where
     ``body`` uses it inside another lambda."""

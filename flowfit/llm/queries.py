@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowfit.llm import (chat_format, decontamination, exact_dedup, language_id, line_dedup, mixing,
-                         preference_ranking, simhash, toxicity, url_filter)
+from flowfit.llm import (alignment, bpe, chat_format, decontamination, exact_dedup, language_id, line_dedup, manifest,
+                         mixing, preference_ranking, simhash, toxicity, url_filter)
 from flowfit.llm.common import id_remainder
 from flowfit.sources.tables import read_table
 
@@ -89,3 +89,32 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged conversations as training texts."""
     return chat_format.rendered_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def documents_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, by language, and what it says of the
+    documents as received.  To show that the proofs notice a change, one in
+    seven documents is received with another ``n_chars``."""
+    docs = read_table(spark, data_dir, "documents")
+    changed = F.when(id_remainder("doc_id", 7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    digest = lambda n_chars: manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    proofs = manifest.dataset_manifest(docs, "lang", "doc_id", digest(F.col("n_chars")), {"received": digest(changed)})
+    folded = manifest.folded(manifest.folded(F.col("received"), F.col("place"), F.col("path")), F.col("group_place"),
+                             F.col("group_path"))
+    return (proofs.withColumn("folded_root", folded).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(F.concat("path", "group_path"), ""), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alignment of two tokenizers on every document; the groups as a digest."""
+    aligned = alignment.aligned_texts(read_table(spark, data_dir, "documents"))
+    return aligned.select(*aligned.columns[:-1], F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+                          .alias("groups_sha256"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document and the text decoded from them, as digests."""
+    return bpe.coded_texts(read_table(spark, data_dir, "documents")).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
