@@ -7,18 +7,21 @@ bytes.  Within a group, tokens whose bytes overlap are linked.  How often two
 ids are linked in the whole corpus says which ids correspond best.
 
 No token of either kind goes on after a single space that follows a word.
-Texts are therefore cut there, and a worker aligns equal stretches once.
+Texts are therefore cut there, and a worker aligns equal stretches once.  Links
+depend on the groups alone, and groups repeat even more: the corpus's distinct
+groups are counted, and each is expanded into its links once.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, count
+from itertools import accumulate, count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -26,12 +29,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flowfit.llm.bpe import byte_letters
-from flowfit.llm.common import saved, short_batches
+from flowfit.llm.common import saved, short_batches, written
 
 STRETCH = re.compile(r"(?<=\S) (?=\S)")
-CACHED_STRETCHES = 300_000
-PAIRS_AT_ONCE = 10_000_000
-ID_BITS = 32
+CACHED_STRETCHES = 700_000
+BROADCAST_GROUPS = 1_000_000
+SIZES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
 def common_groups(lengths_a: list[int], lengths_b: list[int]) -> Iterator[tuple[int, int, int]]:
@@ -59,12 +62,7 @@ def links(lengths_a: list[int], lengths_b: list[int]) -> Iterator[tuple[int, int
 
 
 class Aligner:
-    """Aligned stretches of text, numbered as they are met.
-
-    ``sizes`` holds for each number the tokens of both kinds, groups and
-    links, or -1 if the tokens don't spell the stretch, and ``groups`` its
-    groups as text.
-    """
+    """Aligns texts; equal stretches of them only once."""
 
     def __init__(self, byte_vocabulary: str, piece_model: bytes):
         self.a, self.b = Tokenizer.from_str(byte_vocabulary), sentencepiece.SentencePieceProcessor(model_proto=piece_model)
@@ -75,71 +73,55 @@ class Aligner:
         piece = self.b.id_to_piece
         self.bytes_b = [bytes([int(piece(i)[3:5], 16)]) if self.b.is_byte(i) else piece(i).replace("▁", " ").encode()
                         for i in range(self.b.vocab_size())]
-        self.clear()
-
-    def clear(self) -> None:
-        self.number, self.sizes, self.groups = {}, [], []
-        self._pairs, self._owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-
-    def linked_ids(self, first: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """Linked ids, each pair as one number, of the stretches from number
-        ``first`` on, and the number of the stretch that each belongs to."""
-        self._pairs, self._owners = [np.concatenate(self._pairs)], [np.concatenate(self._owners)]
-        start = np.searchsorted(self._owners[0], first)
-        return self._pairs[0][start:], self._owners[0][start:]
+        self.known: dict[str, str | None] = {}
 
-    def numbers(self, texts: list[str | None]) -> list[list[int]]:
-        """The numbers of each text's stretches, in order."""
+    def groups(self, texts: list[str | None]) -> list[str]:
+        """The groups of each text, such as ``11,12|7;13|8,9``; empty if its
+        tokens don't spell it."""
+        if len(self.known) > CACHED_STRETCHES:
+            self.known.clear()
         stretches = [STRETCH.split(t) if t else [] for t in texts]
-        new = {s for own in stretches for s in own if s not in self.number}
+        new = {s for own in stretches for s in own if s not in self.known}
         # Only the first and the last stretch of a text can have more space around them.
         if plain := [s for s in new if s == s.strip()]:
             self._add(plain)
         for stretch in new:
-            if stretch not in self.number:
+            if stretch not in self.known:
                 self._add([stretch])
-        return [[self.number[s] for s in own] for own in stretches]
+        found = [[self.known[s] for s in own] for own in stretches]
+        return ["" if None in own else ";".join(own) for own in found]
 
     def _add(self, stretches: list[str]) -> None:
-        """Number ``stretches`` and align them as one text."""
+        """Align ``stretches`` as one text."""
         text = " ".join(stretches)
         ids_a = self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
         ids_b = self.b.encode(text)
         spelled_a, spelled_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
         if not b"".join(spelled_a) == b"".join(spelled_b) == (" " + text).encode():
-            if len(stretches) > 1:  # look for those that aren't spelled exactly
-                half = len(stretches) // 2
-                self._add(stretches[:half])
-                self._add(stretches[half:])
+            if len(stretches) == 1:
+                self.known[text] = None
                 return
-            self.number[text] = len(self.number)
-            self.sizes.append((-1, 0, 0, 0))
-            self.groups.append("")
+            half = len(stretches) // 2  # look for those that aren't spelled exactly
+            self._add(stretches[:half])
+            self._add(stretches[half:])
             return
-        lengths_a, lengths_b = list(map(len, spelled_a)), list(map(len, spelled_b))
+        aligned = common_groups(list(map(len, spelled_a)), list(map(len, spelled_b)))
         text_a, text_b = list(map(str, ids_a)), list(map(str, ids_b))
-        aligned, pairs, owners = common_groups(lengths_a, lengths_b), [], []
         last = a = b = 0
         for stretch in stretches:
             last += 1 + len(stretch.encode())
-            first_a, first_b, shown, before = a, b, [], len(pairs)
+            shown = []
             for end, next_a, next_b in aligned:
-                if next_a - a == 1 and next_b - b == 1:
-                    pairs.append(ids_a[a] << ID_BITS | ids_b[b])
-                    shown.append(f"{text_a[a]}|{text_b[b]}")
-                else:
-                    pairs += [ids_a[a + i] << ID_BITS | ids_b[b + k]
-                              for i, k in links(lengths_a[a:next_a], lengths_b[b:next_b])]
-                    shown.append(f"{','.join(text_a[a:next_a])}|{','.join(text_b[b:next_b])}")
+                shown.append(f"{','.join(text_a[a:next_a])}|{','.join(text_b[b:next_b])}")
                 a, b = next_a, next_b
                 if end == last:
                     break
-            owners += [len(self.number)] * (len(pairs) - before)
-            self.number[stretch] = len(self.number)
-            self.sizes.append((a - first_a, b - first_b, len(shown), len(pairs) - before))
-            self.groups.append(";".join(shown))
-        self._pairs.append(np.array(pairs, np.int64))
-        self._owners.append(np.array(owners, np.int64))
+            self.known[stretch] = ";".join(shown)
+
+    def links(self, group: str) -> list[tuple[int, int]]:
+        """The linked ids of a group."""
+        a, b = ([*map(int, side.split(","))] for side in group.split("|"))
+        return [(a[i], b[k]) for i, k in links([len(self.bytes_a[i]) for i in a], [len(self.bytes_b[k]) for k in b])]
 
 
 @lru_cache(maxsize=1)
@@ -148,72 +130,27 @@ def _aligner(byte_vocabulary: str, piece_model: bytes) -> Aligner:
     return Aligner(byte_vocabulary, piece_model)
 
 
-def _link_counts(files) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts linked ids over the texts of a task."""
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, seen = _aligner(*files.value), np.zeros(0, np.int64)
+def _group_scores(groups: DataFrame, files) -> DataFrame:
+    """SIZES of every distinct ``group``; ``n`` says how often each occurs."""
+    def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        aligner = _aligner(*files.value)
+        for pdf in batches:
+            rows = [(g, n, a, b) for g, n in zip(pdf["group"], pdf["n"]) for a, b in aligner.links(g)]
+            yield pd.DataFrame(rows, columns=["group", "n", "a", "b"])
 
-        def counted() -> pa.RecordBatch:
-            pairs, owners = aligner.linked_ids()
-            within = owners < len(seen)
-            pair, at = np.unique(pairs[within], return_inverse=True)
-            n = np.bincount(at, seen[owners[within]], len(pair)).astype(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(pair[n > 0]), pa.array(n[n > 0])], ["pair", "n"])
-
-        for batch in batches:
-            for part in short_batches(batch):
-                numbers = aligner.numbers(part.column("text").to_pylist())
-                spelled = [own for own in numbers if all(aligner.sizes[k][0] >= 0 for k in own)]
-                times = np.bincount(np.fromiter(chain.from_iterable(spelled), np.int64), minlength=len(aligner.sizes))
-                times[:len(seen)] += seen
-                seen = times
-                if len(seen) > CACHED_STRETCHES:
-                    yield counted()
-                    aligner.clear()
-                    seen = seen[:0]
-        yield counted()
-
-    return apply
-
-
-def _scores(files, counts, names: list[str], last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Sizes of each text's alignment, and what its links add to ``n_best`` and
-    ``count_sum``; gives its groups in the end and the text before."""
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, (known, n, best) = _aligner(*files.value), counts.value
-        sums = np.zeros((0, 6), np.int64)  # of every stretch
-
-        def new_sums() -> np.ndarray:
-            pairs, owners = aligner.linked_ids(len(sums))
-            at = np.searchsorted(known, pairs)
-            at[at == len(known)] = 0
-            found = known[at] == pairs if len(known) else np.zeros(len(pairs), bool)
-            at, owners, rows = at[found], owners[found] - len(sums), len(aligner.sizes) - len(sums)
-            return np.column_stack([np.array(aligner.sizes[len(sums):], np.int64).reshape(-1, 4),
-                                    np.bincount(owners, best[at], rows).astype(np.int64),
-                                    np.bincount(owners, n[at], rows).astype(np.int64)])
-
-        for batch in batches:
-            for part in short_batches(batch):
-                if len(aligner.sizes) > CACHED_STRETCHES:
-                    aligner.clear()
-                    sums = sums[:0]
-                texts = part.column("text").to_pylist()
-                numbers = aligner.numbers(texts)
-                sums = np.concatenate([sums, new_sums()])
-                numbers = [own if own and sums[own, 0].min() >= 0 else [] for own in numbers]
-                totals = np.array([sums[own].sum(0) if own else sums[:0].sum(0) for own in numbers])
-                totals[:, 4] += part.column("n_best").to_numpy()
-                totals[:, 5] += part.column("count_sum").to_numpy()
-                shown = [";".join([aligner.groups[k] for k in own]) for own in numbers] if last else texts
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), *map(pa.array, totals.T), pa.array(shown, pa.string())], names)
-
-    return apply
+    linked_ids = saved(groups.mapInPandas(linked, "group string, n long, a int, b int"))
+    pairs = linked_ids.groupBy("a", "b").agg(F.sum("n").alias("times"))
+    most = pairs.groupBy("b").agg(F.max("times").alias("most"))
+    tokens = lambda side: F.size(F.split(F.split("group", r"\|")[side], ",")).cast("long")
+    return (linked_ids.join(pairs.join(most, "b"), ["a", "b"]).groupBy("group")
+            .agg(F.count(F.lit(1)).alias("n_links"), F.count_if(F.col("times") == F.col("most")).alias("n_best"),
+                 F.sum("times").alias("count_sum"))
+            .select("group", tokens(0).alias("n_a"), tokens(1).alias("n_b"), F.lit(1).cast("long").alias("n_groups"),
+                    "n_links", "n_best", "count_sum"))
 
 
 def aligned_texts(docs: DataFrame, byte_vocabulary: str | None = None, piece_model: str | None = None,
-                  pairs_at_once: int = PAIRS_AT_ONCE) -> DataFrame:
+                  broadcast_groups: int = BROADCAST_GROUPS) -> DataFrame:
     """Alignment of a byte-level BPE (A) and a SentencePiece model (B) for
     every row of ``docs`` (``doc_id``, ``text``).
 
@@ -226,28 +163,39 @@ def aligned_texts(docs: DataFrame, byte_vocabulary: str | None = None, piece_mod
     Repeated rows count and are returned each.
 
     The paths are files on this machine, by default ``byte_bpe_50k.json`` and
-    ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.  The counts
-    of linked ids, whose number the two vocabularies bound, are broadcast;
-    if there are more than ``pairs_at_once`` of them, in several passes.
+    ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.  Up to
+    ``broadcast_groups`` distinct groups are sent to all tasks, and more are
+    joined.
     """
     folder, context = os.environ.get("TOKENIZER_DIR", ""), docs.sparkSession.sparkContext
     with open(byte_vocabulary or os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as a, \
             open(piece_model or os.path.join(folder, "piece_bpe_32k.model"), "rb") as b:
         files = context.broadcast((a.read(), b.read()))
 
-    pairs = docs.select("text").mapInArrow(_link_counts(files), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    pairs = saved(pairs.withColumn("b", F.col("pair").bitwiseAND(F.lit((1 << ID_BITS) - 1))))
-    passes = max(1, -(-pairs.count() // pairs_at_once))
-    pairs = pairs.join(pairs.groupBy("b").agg(F.max("n").alias("most")), "b").select(
-        "pair", "n", (F.col("n") == F.col("most")).alias("best"), F.pmod("b", F.lit(passes)).alias("turn"))
-
-    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "text"]
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {', '.join(f'{n} long' for n in names[1:-1])}, text string"
-    rows = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_best"), F.lit(0).cast("long").alias("count_sum"))
-    for turn in range(passes):
-        table = pairs.where(F.col("turn") == turn).drop("turn").toPandas().sort_values("pair")
-        counts = context.broadcast(tuple(table[c].to_numpy() for c in table))
-        rows = rows.mapInArrow(_scores(files, counts, names, turn == passes - 1), schema)
-        if turn < passes - 1:
-            rows = saved(rows)
-    return rows.withColumnRenamed("text", "groups")
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = _aligner(*files.value)
+        for batch in batches:
+            for part in short_batches(batch):
+                groups = pa.array(aligner.groups(part.column("text").to_pylist()), pa.string())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), groups], ["doc_id", "groups"])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    aligned = written(docs.select("doc_id", "text").mapInArrow(align, f"doc_id {id_type}, groups string"))
+    each = F.explode(F.split("groups", ";")).alias("group")
+    scores = saved(_group_scores(aligned.where("groups != ''").select(each).groupBy("group").agg(
+        F.count(F.lit(1)).alias("n")), files))
+    if scores.count() > broadcast_groups:
+        rows = saved(aligned.withColumn("row", F.monotonically_increasing_id()))
+        sums = rows.select("row", each).join(scores, "group").groupBy("row").agg(*[F.sum(c).alias(c) for c in SIZES])
+        return rows.join(sums, "row", "left").fillna(0, SIZES).select("doc_id", *SIZES, "groups")
+
+    table = scores.toPandas()
+    shared = context.broadcast((dict(zip(table["group"], range(len(table)))), table[SIZES].to_numpy(np.int64)))
+
+    def total(groups: pd.Series) -> pd.DataFrame:
+        number, sizes = shared.value
+        return pd.DataFrame([sizes[[number[g] for g in own.split(";")]].sum(0) if own else sizes[:0].sum(0) for own in groups],
+                            columns=SIZES)
+
+    totals = F.pandas_udf(total, ", ".join(f"{c} long" for c in SIZES))("groups").alias("totals")
+    return aligned.select("doc_id", totals, "groups").select("doc_id", "totals.*", "groups")

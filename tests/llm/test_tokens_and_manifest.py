@@ -67,8 +67,8 @@ def _aligned(text, a, b):
     return ids, groups, [(ids[0][i], ids[1][k]) for i, k in links]
 
 
-@pytest.mark.parametrize("pairs_at_once", [10_000, 40])
-def test_alignment_equals_brute_force(docs_of, pairs_at_once):
+@pytest.mark.parametrize("broadcast_groups", [10_000, 40])
+def test_alignment_equals_brute_force(docs_of, broadcast_groups):
     a, b = library("byte_bpe_50k.json"), sentencepiece.SentencePieceProcessor(
         model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     a.encode_special_tokens = True
@@ -79,7 +79,7 @@ def test_alignment_equals_brute_force(docs_of, pairs_at_once):
     most = defaultdict(int)
     for (_, to), n in counts.items():
         most[to] = max(most[to], n)
-    got = {r.doc_id: r for r in alignment.aligned_texts(docs_of(list(enumerate(texts))), pairs_at_once=pairs_at_once).collect()}
+    got = {r.doc_id: r for r in alignment.aligned_texts(docs_of(list(enumerate(texts))), broadcast_groups=broadcast_groups).collect()}
     for k, e in enumerate(expected):
         ids, groups, links = e or (([], []), [], [])
         assert tuple(got[k]) == (k, len(ids[0]), len(ids[1]), len(groups), len(links),
