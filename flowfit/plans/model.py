@@ -23,7 +23,7 @@ from flowfit.operators.rounding import integerise as round_whole, quantise as ro
 from flowfit.operators.seed import align_inputs as align, build_seed_mean as seed_mean
 from flowfit.operators.seed import build_seed_sum as seed_sum
 from flowfit.plans.profiles import (SMOOTHED, SPARSE, WIDE_SOURCE, Profile, model_fit, model_inputs, model_margins,
-                                    model_seed, run_model)
+                                    model_seed, publish_whole, run_model)
 from flowfit.session import job_dir
 from flowfit.sources.staging import read_staged, reuse_or_build, stage_distinct, stage_table
 from flowfit.sources.tables import components, components_wide, od_history
@@ -154,6 +154,13 @@ def model_flows_sparse_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_model(spark, comp, od, replace(P, exact_gross=True), job_dir(spark, "model_flows_sparse_exact", data_dir))
 
 
+def model_flows_whole_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship job published as whole persons that keep zone totals."""
+    comp, od = _inputs(spark, data_dir)
+    return run_model(spark, comp, od, FLAGSHIP, job_dir(spark, "model_flows_whole_persons", data_dir),
+                     publish=publish_whole)
+
+
 def model_flows_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed profile: 2021 flows from the 2018-2020 mean seed."""
     comp = _wide_components(spark, data_dir)

@@ -11,11 +11,13 @@ published in steps of 0.1.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowfit.operators.dependent_rounding import round_keeping_zones
 from flowfit.operators.history import CELL, reject_bad_rows
 from flowfit.operators.ipf import fit_strata
 from flowfit.operators.margins import balance_margins, build_margins, external_margins
@@ -115,8 +117,15 @@ def publish(fitted: DataFrame, p: Profile) -> DataFrame:
                           F.lit(p.year).cast("int").alias("year"), "value")
 
 
-def run_model(spark: SparkSession, components: DataFrame, od: DataFrame, p: Profile,
-              out_dir: str, reuse_seed: bool = False) -> DataFrame:
+def publish_whole(fitted: DataFrame, p: Profile) -> DataFrame:
+    """Like ``publish``, as whole persons and with every zone's total outflow
+    and inflow within one person of the fitted one."""
+    rounded = round_keeping_zones(fitted, random_seed=p.random_seed)
+    return rounded.select("origin", "destination", "age", "sex", F.lit(p.year).cast("int").alias("year"), "value")
+
+
+def run_model(spark: SparkSession, components: DataFrame, od: DataFrame, p: Profile, out_dir: str,
+              reuse_seed: bool = False, publish: Callable[[DataFrame, Profile], DataFrame] = publish) -> DataFrame:
     """Run one profile end to end, writing its stages under ``out_dir``:
 
     * ``seed/``       the seed table;
