@@ -41,12 +41,12 @@ def rendered_conversations(conversations: DataFrame) -> DataFrame:
     Turns are in order of ``turn``, nulls last; turns with one number are
     ordered by role and text.  Rows repeated exactly count once.  A null role
     is ``unknown`` and a null text empty; rows without ``conv_id`` belong to
-    no conversation and are left out.  Turn markers inside a text are removed,
-    so that no text can pose as a turn.
+    no conversation and are left out.  A space breaks up turn markers inside a
+    text or role, so that neither can pose as a turn.
     """
-    plain = F.replace(F.replace(F.coalesce("text", F.lit("")), F.lit(TURN_START), F.lit("")), F.lit(TURN_END), F.lit(""))
+    plain = lambda column, missing: F.replace(F.coalesce(column, F.lit(missing)), F.lit("<|"), F.lit("< |"))
     turns = conversations.where(F.col("conv_id").isNotNull()).select(
-        "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), plain.alias("text"))
+        "conv_id", "turn", plain("role", "unknown").alias("role"), plain("text", "").alias("text"))
     turns = turns.withColumn("hash", F.xxhash64("text"))
     chosen = maximal_conversations(turns)
     turn = F.struct(F.col("turn").isNull().alias("late"), "turn", "role", "hash", "text")

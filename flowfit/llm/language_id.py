@@ -181,7 +181,8 @@ def document_languages(docs: DataFrame, examples: DataFrame, max_per_language: i
             return table[np.fromiter(map(number.__getitem__, words), np.int64, len(words))]
 
         def predict(texts: list[str | None]) -> tuple[list[str], list[float]]:
-            words = [WORD.findall((t or "").lower()) for t in texts]
+            # WORD also takes characters like ² and ½ for letters.
+            words = [WORD.findall(t.lower()) if t and any(map(str.isalpha, t)) else [] for t in texts]
             sizes = np.array([len(w) for w in words])
             chains = -(-sizes // CHAIN)
             if not chains.sum():

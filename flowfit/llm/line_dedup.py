@@ -80,7 +80,7 @@ def _kept(words: Column, covered: Column) -> Column:
     return F.array_join(F.transform(merged["gaps"], part), "")
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, broadcast_windows: int = 5_000_000) -> DataFrame:
     """``doc_id``, ``text`` without repeated passages, ``lines`` (number
     before) and ``removed`` (number of lines taken out whole) for every row.
 
@@ -89,14 +89,21 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     ``PASSAGE`` words, null (which stays null) and empty ones have no window
     and stay as they are, as do rows without ``doc_id``.  Rows that repeat a
     ``doc_id`` are taken for one document and treated alike.
+
+    The hashes of repeated windows are broadcast up to ``broadcast_windows`` of
+    them, and joined otherwise.
     """
     text = F.col("text")
     windows = saved(docs.where(F.col("doc_id").isNotNull())
                     .select("doc_id", F.explode(let(_words(text), lambda w: F.concat(
                         _line_windows(text, w), _passage_windows(w)))).alias("window"))
                     .select("doc_id", "window.*"))
-    first = (windows.groupBy("a", "b").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
-             .where(F.col("n") > 1).drop("n"))
+    # Few windows repeat: their hashes are found first, so that the others need not be moved again.
+    repeated = saved(windows.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("a"))
+    repeated = F.broadcast(repeated) if repeated.count() <= broadcast_windows else repeated
+    windows = windows.join(repeated, "a", "left_semi")
+    first = saved(windows.groupBy("a", "b").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
+                  .where(F.col("n") > 1).drop("n"))
     later = (windows.join(first, ["a", "b"]).where(F.struct("doc_id", "at") > F.col("first"))
              .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("at", "until"))).alias("covered")))
     kept = let(_words(text), lambda w: let(F.col("covered"), lambda c: _kept(w, c)))
