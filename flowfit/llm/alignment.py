@@ -32,7 +32,7 @@ from flowfit.llm.bpe import byte_letters
 from flowfit.llm.common import saved, short_batches, written
 
 STRETCH = re.compile(r"(?<=\S) (?=\S)")
-CACHED_STRETCHES = 700_000
+CACHED_STRETCHES = 500_000
 BROADCAST_GROUPS = 1_000_000
 SIZES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
