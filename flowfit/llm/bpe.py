@@ -176,11 +176,11 @@ def coded_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
         for batch in batches:
             for part in short_batches(batch):
-                ids = [np.array(coder.encode(t or ""), np.int32) for t in part.column("text").to_pylist()]
+                ids = [coder.encode(t or "") for t in part.column("text").to_pylist()]
                 ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.ListArray.from_arrays(ends, np.concatenate(ids)),
-                     pa.array([coder.decode(i.tolist()) for i in ids], pa.string())], ["doc_id", "ids", "decoded"])
+                    [part.column("doc_id"), pa.ListArray.from_arrays(ends, np.fromiter(chain.from_iterable(ids), np.int32)),
+                     pa.array(map(coder.decode, ids), pa.string())], ["doc_id", "ids", "decoded"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(code, f"doc_id {id_type}, ids array<int>, decoded string")
