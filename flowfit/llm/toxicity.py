@@ -5,7 +5,7 @@ and as word beginnings (which also catch inflected forms).  A text is then
 described by how densely and how close to second-person words that vocabulary
 occurs, and by its capitals, punctuation and disguised spellings.
 Gradient-boosted trees turn the measures into a raw probability, and isotonic
-regression on examples that the trees have not seen makes it a calibrated one.
+regression on examples that neither has seen makes it a calibrated one.
 """
 
 from __future__ import annotations
@@ -112,7 +112,10 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_training_rows: int =
     if len(kinds) < 2:
         share = float(bool(kinds) and kinds[0] == 1)
         return docs.select("doc_id", F.lit(share).alias("score"), F.lit(int(share)).alias("predicted"))
-    vocabulary = examples.sparkSession.sparkContext.broadcast(learn_vocabulary(examples))
+    seen = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(4)) > 0
+    both = examples.where(seen).select("label").distinct().count() == 2
+    vocabulary = examples.sparkSession.sparkContext.broadcast(
+        learn_vocabulary(examples.where(seen) if both else examples))
 
     def column(texts: pd.Series) -> pd.Series:
         look_up = evidence(vocabulary.value)
@@ -120,8 +123,6 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_training_rows: int =
 
     features = array_to_vector(F.pandas_udf(column, "array<double>")("text")).alias("features")
     measured = saved(examples.select("doc_id", F.col("label").cast("double").alias("label"), features).coalesce(8))
-    seen = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(4)) > 0
-    both = measured.where(seen).select("label").distinct().count() == 2
     model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0).fit(measured.where(seen) if both else measured)
     probability = vector_to_array("probability")[1]
     raw = model.transform(measured.where(~seen)).select("label", probability.alias("raw"))
