@@ -3,8 +3,9 @@
 A Bradley-Terry model gives each document a strength, a weighted sum of
 simple measures of its text, such that of two labelled documents the better
 one tends to have the larger strength: logistic loss on the difference of
-their measures.  The strength below which a share of documents equal to the
-labelled share of bad ones falls is the acceptance threshold.
+their measures.  The weights are fitted on a sample.  The acceptance threshold
+is the strength below which, of all labelled documents, a share equal to that
+of the bad ones falls.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowfit.llm.common import labelled_sample
+from flowfit.llm.common import labelled_sample, saved
 
 ACCEPT = 0.7
+RANKS = 1_000_000
 SENTENCE_MARKS = frozenset(".,;:?!\"')]»")
 
 
@@ -44,13 +46,12 @@ def text_measures(text: str | None) -> list[float]:
 
 
 def fit_strength(measures: np.ndarray, good: np.ndarray, pairs: int = 50_000, rounds: int = 300,
-                 ridge: float = 1e-3) -> Callable[[np.ndarray], np.ndarray]:
-    """Fit the pairwise model; return a function from measures to scores in
-    0 to 1, with the acceptance threshold at ``ACCEPT``.  Without examples of
-    both kinds nothing can be ranked and every score is ``ACCEPT``."""
+                 ridge: float = 1e-3) -> Callable[[np.ndarray], np.ndarray] | None:
+    """Fit the pairwise model; return a function from measures to strengths.
+    Without examples of both kinds nothing can be ranked, and it is None."""
     better, worse = np.flatnonzero(good == 1), np.flatnonzero(good == 0)
     if not len(better) or not len(worse):
-        return lambda m: np.full(len(m), ACCEPT)
+        return None
     mean, scale = measures.mean(0), measures.std(0) + 1e-9
     z = (measures - mean) / scale
     rng = np.random.default_rng(0)
@@ -61,23 +62,29 @@ def fit_strength(measures: np.ndarray, good: np.ndarray, pairs: int = 50_000, ro
         probe = weights + k / (k + 3) * (weights - previous)
         slope = -(ahead.T @ (1 / (1 + np.exp(np.clip(ahead @ probe, -50, 50))))) / pairs + ridge * probe
         previous, weights = weights, probe - step * slope
-    strength = np.sort(z @ weights)
-    at = min(len(worse), len(strength) - 1)
-    threshold = (strength[at - 1] + strength[at]) / 2
-    offset = np.log(ACCEPT / (1 - ACCEPT))
+    return lambda m: (m - mean) / scale @ weights
 
-    def score(m: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(np.clip(-((m - mean) / scale @ weights - threshold + offset), -50, 50)))
 
-    return score
+def _threshold(strengths: DataFrame, labels: DataFrame) -> float:
+    """The strength midway between the labelled documents that fall below the
+    share of bad ones and the next one.  ``strengths`` has doc_id, strength."""
+    known = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
+             .groupBy("doc_id").agg(F.max("quality").alias("quality")))
+    known = saved(strengths.join(known, "doc_id").select("strength", "quality"))
+    bad = known.agg(F.avg((F.col("quality") == 0).cast("double"))).first()[0]
+    below = known.agg(F.percentile_approx("strength", F.lit(bad), F.lit(RANKS))).first()[0]
+    above = known.where(F.col("strength") > below).agg(F.min("strength")).first()[0]
+    return below if above is None else (below + above) / 2
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, max_training_rows: int = 20_000) -> DataFrame:
     """``doc_id``, ``score`` and ``predicted`` (1 if accepted) for every row.
 
     ``labels`` (``doc_id``, ``quality`` 1 good or 0 bad) are the examples to
-    learn from; at most ``max_training_rows`` of them are used.  Only texts
-    are measured.  Null and empty texts are scored as texts without words.
+    learn from; the weights are fitted on at most ``max_training_rows`` of
+    them, the threshold rests on all.  Only texts are measured.  Null and empty
+    texts are scored as texts without words.  Without good and bad examples
+    nothing can be ranked, and every score is ``ACCEPT``.
     """
     def measure(texts: pd.Series) -> pd.Series:
         return pd.Series([text_measures(t) for t in texts])
@@ -85,10 +92,14 @@ def quality_scores(docs: DataFrame, labels: DataFrame, max_training_rows: int =
     examples = (labelled_sample(docs, labels, "quality", max_training_rows)
                 .select(F.pandas_udf(measure, "array<double>")("text").alias("m"), "label").toPandas())
     width = len(text_measures(""))
-    score = fit_strength(np.array(examples["m"].tolist(), float).reshape(-1, width), examples["label"].to_numpy())
+    strength = fit_strength(np.array(examples["m"].tolist(), float).reshape(-1, width), examples["label"].to_numpy())
+    if strength is None:
+        return docs.select("doc_id", F.lit(ACCEPT).alias("score"), F.lit(1).alias("predicted"))
 
     def apply(texts: pd.Series) -> pd.Series:
-        return pd.Series(score(np.array([text_measures(t) for t in texts], float).reshape(-1, width)))
+        return pd.Series(strength(np.array([text_measures(t) for t in texts], float).reshape(-1, width)))
 
-    scored = docs.select("doc_id", F.pandas_udf(apply, "double")("text").alias("score"))
+    ranked = saved(docs.select("doc_id", F.pandas_udf(apply, "double")("text").alias("strength")))
+    ahead = F.col("strength") - F.lit(_threshold(ranked, labels)) + F.lit(float(np.log(ACCEPT / (1 - ACCEPT))))
+    scored = ranked.select("doc_id", (1 / (1 + F.exp(-ahead))).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPT).cast("int"))
