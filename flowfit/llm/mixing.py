@@ -23,6 +23,8 @@ MAX_PASSES = 3
 SOURCES_AT_ONCE = 10_000
 BLOCK_DOCS = 64
 MIN_BUCKETS = 1024
+MIN_SHARDS = 64
+SHARD_BYTES = 256 << 20
 
 
 def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator, first: int = 0):
@@ -63,7 +65,7 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...]) -> DataFrame:
                          F.least(F.col("weight") * level, F.col("most")).cast("double").alias("target"))
 
 
-def mix_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), shards: int = 64,
+def mix_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), shards: int | None = None,
              bucket_docs: int = 1 << 17, seed: int = 0) -> DataFrame:
     """For every row of ``docs`` (``doc_id``, ``text``, ``source``): doc_id,
     size in words, source_size, target of its source in words, taken (words
@@ -73,21 +75,25 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), shards: in
     Null and empty texts have size 0 and take nothing from the target.  A null
     source is a source of its own.  The plan depends on the rows, ``seed``
     and the settings alone, not on partitions; rows that repeat a ``doc_id``
-    are planned alike.  Choose ``shards`` so that one fits a task.
+    are planned alike.  A task writes one shard, so by default there are as
+    many as keep each at about SHARD_BYTES of text, and at least MIN_SHARDS.
 
     Documents are dealt into as many buckets as keep about ``bucket_docs`` of
     them in each, since a task orders those of one block in memory.
     """
-    return _plan_by_source(docs, weights, shards, bucket_docs, seed).drop("source")
+    return _plan_by_source(docs, weights, shards, bucket_docs, seed)[0].drop("source")
 
 
-def _plan_by_source(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), shards: int = 64,
-                    bucket_docs: int = 1 << 17, seed: int = 0) -> DataFrame:
-    """``mix_plan`` with the ``source`` of every row."""
+def _plan_by_source(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), shards: int | None = None,
+                    bucket_docs: int = 1 << 17, seed: int = 0) -> tuple[DataFrame, int]:
+    """``mix_plan`` with the ``source`` of every row, and the number of shards."""
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
     rows = saved(docs.select("doc_id", "source", words.cast("long").alias("size"),
-                             F.xxhash64(F.lit(seed), "doc_id").alias("deal")))
-    blocks = max(MIN_BUCKETS, rows.count() // bucket_docs)
+                             F.xxhash64(F.lit(seed), "doc_id").alias("deal"), F.octet_length("text").alias("bytes")))
+    count, volume = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    rows = rows.drop("bytes")
+    shards = shards or max(MIN_SHARDS, -(-volume // SHARD_BYTES))
+    blocks = max(MIN_BUCKETS, count // bucket_docs)
     rows = rows.withColumn("bucket", F.pmod("deal", F.lit(blocks)).cast("int"))
     of_source = F.sum("docs").over(Window.partitionBy("source"))
     of_source_blocks = F.greatest(F.least(F.lit(MIN_BUCKETS), F.ceil(of_source / BLOCK_DOCS)),
@@ -151,16 +157,19 @@ def _plan_by_source(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
     whole, cut = placed_rows.where(~F.col("cut")), placed_rows.where("cut")
     cut = cut.groupBy("source", "block").applyInPandas(fill, cut.schema)
     return whole.unionByName(cut).select(
-        "doc_id", "source", "size", "source_size", "target", (F.size("shards") * F.col("size")).alias("taken"), "shards")
+        "doc_id", "source", "size", "source_size", "target", (F.size("shards") * F.col("size")).alias("taken"),
+        "shards"), shards
 
 
-def mixed_documents(docs: DataFrame, shards: int = 64, seed: int = 0, **settings) -> DataFrame:
+def mixed_documents(docs: DataFrame, shards: int | None = None, seed: int = 0, **settings) -> DataFrame:
     """The mix itself: the rows of ``docs``, one for each copy taken, with
     columns ``mix_shard`` and ``mix_order`` added (replacing any of these
     names).  Shards are shuffled in themselves and lie together.  Rows with the
     same ``doc_id``, or none, follow one plan in each source."""
-    plan = (_plan_by_source(docs, shards=shards, seed=seed, **settings).dropDuplicates(["doc_id", "source"])
-            .select(F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source"), F.posexplode("shards").alias("mix_copy", "mix_shard")))
+    plan, shards = _plan_by_source(docs, shards=shards, seed=seed, **settings)
+    plan = (plan.dropDuplicates(["doc_id", "source"])
+            .select(F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source"),
+                    F.posexplode("shards").alias("mix_copy", "mix_shard")))
     rows = docs.drop("mix_shard", "mix_order", "mix_copy", "mix_id", "mix_source")
     return (rows.join(plan, rows["doc_id"].eqNullSafe(plan["mix_id"]) & rows["source"].eqNullSafe(plan["mix_source"]))
             .withColumn("mix_order", F.xxhash64(F.lit(seed + 2), "mix_id", "mix_copy"))
