@@ -20,6 +20,9 @@ from flowfit.llm.common import saved
 
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 LINK = r"""(?i)(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
+# Domains under which anyone can register: second-level ones of countries, and hosting services.
+SHARED = (r"\.((ac|co|com|edu|gob|gouv|gov|go|ltd|me|mil|ne|net|nom|or|org|plc|sch)\.[a-z]{2}"
+          r"|(blogspot|wordpress|tumblr|weebly|wixsite|herokuapp|netlify|vercel)\.(com|app)|(github|gitlab)\.io)(:\d*)?$")
 ROUNDS_BETWEEN_SAVES = 5
 
 
@@ -48,12 +51,13 @@ def apply_rules(rules: Sequence[Rule], host: Column, path: Column) -> tuple[Colu
 
 def _parent_edges(host: Column) -> Column:
     """Edges from a host to its parent domain, from there to the next and so on
-    down to two labels, and back.  Numeric addresses have no parents."""
+    down to the registered domain, and back.  Numeric addresses have no parents."""
     labels = F.split(host, r"\.")
     name = lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
     edge = lambda source, target: F.struct(source.alias("source"), target.alias("target"))
-    return F.when((F.size(labels) > 2) & ~host.rlike(r"\.\d+(:\d*)?$"), F.flatten(F.transform(
-        F.sequence(F.lit(1), F.size(labels) - 2),
+    registered = F.when(host.rlike(SHARED), 3).otherwise(2)
+    return F.when((F.size(labels) > registered) & ~host.rlike(r"\.\d+(:\d*)?$"), F.flatten(F.transform(
+        F.sequence(F.lit(1), F.size(labels) - registered),
         lambda i: F.array(edge(name(i), name(i + 1)), edge(name(i + 1), name(i)))))).otherwise(F.array())
 
 
@@ -97,12 +101,14 @@ def host_scores(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, round
     return scores
 
 
-def url_verdicts(pages: DataFrame, rules: Sequence[Rule], threshold: float = 1.0) -> DataFrame:
+def url_verdicts(pages: DataFrame, rules: Sequence[Rule], threshold: float = 1.0,
+                 least_distrust: float = 0.001) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` for every row
     of ``pages`` (``page_id``, ``url``, ``html``).
 
-    A host is blocked if its distrust exceeds ``threshold`` times its trust;
-    hosts that neither reaches, and URLs without a host, are allowed.  A null
+    A host is blocked if its distrust exceeds ``threshold`` times its trust and
+    reaches ``least_distrust``, in blocked pages; less than that says nothing.
+    Hosts that neither reaches, and URLs without a host, are allowed.  A null
     URL has an empty host and path; null HTML has no links.
     """
     part = lambda n: F.coalesce(F.regexp_extract("url", URL, n), F.lit(""))
@@ -113,6 +119,7 @@ def url_verdicts(pages: DataFrame, rules: Sequence[Rule], threshold: float = 1.0
         F.count_if(F.col("listed") == "allow").cast("double").alias("trust"),
         F.count_if(F.col("listed") == "block").cast("double").alias("distrust")))
     blocked = (host_scores(seeds, saved(host_edges(urls.select("host", "html"))))
-               .where(F.col("distrust") > threshold * F.col("trust")).select("host", F.lit("block").alias("by_links")))
+               .where((F.col("distrust") > threshold * F.col("trust")) & (F.col("distrust") >= least_distrust))
+               .select("host", F.lit("block").alias("by_links")))
     return judged.join(blocked, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("listed", "by_links", F.lit("allow")).alias("verdict"))
