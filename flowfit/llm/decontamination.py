@@ -22,6 +22,8 @@ UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "ml", "l", "s", "min", "h", "km
 NAME = r"(?<=[\p{L},;]\s)(\p{Lu}\p{Ll}+)"
 OPENING = r"(?<![\p{L}@])(\p{Lu}\p{Ll}+)"
 TOKEN = r"@\p{L}+(?:\s@\p{L}+)*|<?\p{L}+|\d+(?:[.,]\d+)*"
+WORD = r"\p{L}+|\d+(?:[.,]\d+)*"
+STOP = r"[^\p{L}\d]*?[.!?\n]"
 SHIFT = 3
 
 
@@ -66,9 +68,15 @@ def template(words: Column) -> Column:
 
 
 def _hashes(words: Column, width: int) -> Column:
+    """Hashes of the template's windows.  One of placeholders alone would fit
+    any list of numbers or names, so its values are hashed instead."""
+    def window(t: Column, i: Column) -> Column:
+        whole = F.slice(t, i, width)
+        listed = (F.get(t, i - 1) < "A") & (F.array_max(whole) < "A")
+        return F.when(listed, F.xxhash64(F.slice(words, i, width))).otherwise(F.xxhash64(whole))
+
     return let(template(words), lambda t: F.when(
-        F.size(t) >= width, F.transform(F.sequence(F.lit(1), F.size(t) - width + 1),
-                                        lambda i: F.xxhash64(F.slice(t, i, width)))))
+        F.size(t) >= width, F.transform(F.sequence(F.lit(1), F.size(t) - width + 1), lambda i: window(t, i))))
 
 
 def windows(text: Column, width: int) -> Column:
@@ -112,6 +120,35 @@ def _consistent(question: Column, passage: Column, parts: Column, width: int) ->
         F.transform(s, lambda x: F.struct(x["t"], x["q"])))))
 
 
+def _standing_alone(text: Column, size: int) -> Column:
+    """For every word of a text, the hash of ``size`` words from there on if
+    they are whole sentences or lines, and null otherwise."""
+    ends = lambda word: word.rlike(r"[.!?\n]$")
+    run = lambda words, i: F.regexp_extract_all(F.array_join(F.slice(words, i, size), " "), F.lit(WORD), F.lit(0))
+    text = F.concat(F.lower(F.coalesce(text, F.lit(""))), F.lit("\n"))
+    return let(F.regexp_extract_all(text, F.lit(f"(?:{WORD})(?:{STOP})?"), F.lit(0)), lambda words: F.when(
+        F.size(words) >= size, F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: F.when(
+            ends(F.get(words, i + size - 2)) & ((i == 1) | ends(F.get(words, i - 2))), F.xxhash64(run(words, i))))))
+
+
+def _short_items(docs: DataFrame, benchmark: DataFrame, width: int, broadcast_rows: int) -> DataFrame | None:
+    """Where items of fewer than ``width`` words stand alone in ``docs``, word
+    for word; None if there are no such items."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))
+    items = saved(benchmark.select("item_id", words.alias("words")).where(F.size("words").between(1, width - 1))
+                  .select("item_id", F.size("words").alias("size"), F.xxhash64("words").alias("window")).distinct())
+    sizes = [r[0] for r in items.select("size").distinct().collect()]
+    found = None
+    for size in sizes:
+        runs = docs.select("doc_id", F.posexplode(_standing_alone(F.col("text"), size)).alias("position", "window"))
+        found = runs if found is None else found.unionByName(runs)
+    if found is None:
+        return None
+    return (found.where(F.col("window").isNotNull())
+            .join(F.broadcast(items) if items.count() <= broadcast_rows else items, "window")
+            .select("doc_id", "item_id", "position", F.lit(1.0).alias("coverage"), F.lit(True).alias("verbatim")).distinct())
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, coverage: float = 0.8,
                  broadcast_rows: int = 1_000_000) -> DataFrame:
     """Passages of ``docs`` (``doc_id``, ``text``) that restate an item of
@@ -119,24 +156,28 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, coverage
 
     Returns doc_id, item_id, position (of the passage's first word),
     coverage (share of the item's windows found, at least ``coverage``) and
-    verbatim (no parameter differs).  Items with fewer than ``width`` words
-    are too short to recognise and match nothing; null texts count as empty.
-    Rows that repeat a document or an item are reported once.
+    verbatim (no parameter differs).  A list of numbers or names is found only
+    with the same values.  Items with fewer than ``width`` words say too little
+    to recognise them inside a sentence: they are found word for word, as whole
+    sentences or lines.  Null texts count as empty.  Rows that repeat a document
+    or an item are reported once; rows that share an id, or have none, are
+    searched one by one and reported with that id.
 
     The benchmark's windows are broadcast if there are at most
     ``broadcast_rows`` of them, and shuffled otherwise.
     """
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     known = saved(benchmark.select("item_id", "text").distinct()
                   .select("item_id", F.xxhash64("text").alias("version"), tokens(F.col("text")).alias("question"),
                           F.posexplode(windows(F.col("text"), width)).alias("item_at", "window")))
     sought = known.select("item_id", "version", "item_at", "window")
     if known.count() <= broadcast_rows:
         sought = F.broadcast(sought)
-    found = (docs.select("doc_id", F.posexplode(_readings(F.col("text"), width)).alias("at", "readings"))
-             .select("doc_id", "at", F.explode("readings").alias("window")).join(sought, "window")
-             .groupBy("doc_id", "item_id", "version", (F.col("at") - F.col("item_at")).alias("position"))
+    found = (docs.select("doc_id", "row", F.posexplode(_readings(F.col("text"), width)).alias("at", "readings"))
+             .select("doc_id", "row", "at", F.explode("readings").alias("window")).join(sought, "window")
+             .groupBy("doc_id", "row", "item_id", "version", (F.col("at") - F.col("item_at")).alias("position"))
              .agg(F.sort_array(F.collect_set("item_at")).alias("items")))
-    item = Window.partitionBy("doc_id", "item_id", "version").orderBy("position").rangeBetween(-SHIFT, SHIFT)
+    item = Window.partitionBy("doc_id", "row", "item_id", "version").orderBy("position").rangeBetween(-SHIFT, SHIFT)
     found = (found.withColumn("parts", F.collect_list(F.struct("position", "items")).over(item))
              .withColumn("n", F.size(F.array_distinct(F.flatten("parts.items"))))
              .withColumn("rank", F.struct("n", F.size("items").alias("own"), (-F.col("position")).alias("early")))
@@ -145,14 +186,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, coverage
     passages = saved(found.join(items, ["item_id", "version"]).withColumn("coverage", F.col("n") / F.col("windows"))
                      .where(F.col("coverage") >= coverage))
 
-    named = passages.select("doc_id").distinct()
+    named = passages.select("row").distinct()
     named = F.broadcast(named) if named.count() <= broadcast_rows else named
-    texts = docs.select("doc_id", "text").join(named, "doc_id")
+    texts = docs.withColumnRenamed("doc_id", "text_id").join(named, "row")
     first = F.array_min(F.transform("parts", lambda p: F.struct(p["items"][0].alias("item"), p["position"].alias("position"))))
     start = F.greatest(F.col("position"), F.lit(0))
-    return (passages.join(texts, "doc_id").withColumn("words", tokens(F.col("text")))
+    found = (passages.join(texts, "row").where(F.col("doc_id").eqNullSafe(F.col("text_id")))
+            .withColumn("words", tokens(F.col("text")))
             .where(_consistent(F.col("question"), F.col("words"), F.col("parts"), width))
             .withColumn("position", first["position"])
             .select("doc_id", "item_id", "position", "coverage",
                     (_bare(F.slice("question", start - F.col("position") + 1, F.size("question")))
                      == _bare(F.slice("words", start + 1, F.size("question")))).alias("verbatim")).distinct())
+    short = _short_items(docs, benchmark, width, broadcast_rows)
+    return found if short is None else found.unionByName(short).distinct()
