@@ -12,18 +12,24 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowfit.llm import decontamination, exact_dedup, mixing, preference_ranking, simhash
 from flowfit.llm.common import id_remainder, saved
 from flowfit.llm.queries import QUALITY_FOLD
-from flowfit.session import work_dir
+from flowfit.session import discard, work_dir
 from flowfit.sources.tables import read_table
 
+BROADCAST_IDS = 1_000_000
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose id is not among the rejected ones; rows without
-    an id can't be rejected by it and stay."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    an id can't be rejected by it and stay.  Up to BROADCAST_IDS ids go to the
+    documents, so that no text is shuffled."""
+    ids = saved(rejected.select("doc_id").where("doc_id is not null").distinct())
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -71,10 +77,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
+    """Apply all stages to the folder's ``documents``.  A stage's result is
+    deleted once the next one is written."""
     folder = f"{work_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            discard(spark, f"{folder}/{number - 1}")
     return docs
