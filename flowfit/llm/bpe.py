@@ -2,11 +2,12 @@
 
 A vocabulary file in the JSON format of the tokenizers library says how a text
 is normalised and split into words, and in which order neighbouring parts of a
-word are merged.  A short word is kept as the list of its part boundaries with,
-for every inner boundary, the rank of merging the parts beside it.  The lowest
-rank is looked up by scanning the list; that boundary goes and the ranks next
-to it are renewed, until no neighbours can be merged.  Long words follow the
-same order with a heap, as scanning them again and again takes too long.
+word are merged.  A short word is kept as an array of its part boundaries with, for every inner boundary,
+the rank of merging the parts beside it.  The lowest rank is looked up by
+scanning the array; that boundary goes and the ranks next to it are renewed,
+until no neighbours can be merged.  All new words of a batch take these steps
+side by side.  Long words follow the same order with a heap, as scanning them
+again and again takes too long.
 """
 
 from __future__ import annotations
@@ -44,22 +45,63 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printed else next(others)) for b in range(256)]
 
 
-def merge(text: str, bounds: list[int], ranks: dict[tuple[str, str], int]) -> list[str]:
-    """Parts of a word after all merges.  ``text`` between two successive
-    ``bounds`` is one part; ``ranks`` orders the pairs that may be merged."""
-    get = ranks.get
-    near = [get((text[a:b], text[b:c]), NEVER) for a, b, c in zip(bounds, bounds[1:], bounds[2:])]
-    while near and (lowest := min(near)) < NEVER:
-        k = near.index(lowest)
-        del near[k], bounds[k + 1]
-        for renewed in range(max(k - 1, 0), min(k + 1, len(near))):
-            a, b, c = bounds[renewed:renewed + 3]
-            near[renewed] = get((text[a:b], text[b:c]), NEVER)
-    return [text[a:b] for a, b in zip(bounds, bounds[1:])]
+class Merges:
+    """The merges of a vocabulary, applied to many short words side by side."""
+
+    def __init__(self, ids: dict[str, int], ranks: dict[tuple[str, str], int]):
+        pairs = np.array([(ids[a], ids[b], ids[a + b], rank) for (a, b), rank in ranks.items()], np.int64).reshape(-1, 4)
+        keys = pairs[:, 0] << 32 | pairs[:, 1]
+        order = np.argsort(keys)
+        self.keys, self.ranks = np.append(keys[order], NEVER), np.append(pairs[order, 3], NEVER)
+        self.made = dict(zip(pairs[:, 3].tolist(), pairs[:, 2].tolist()))
+        self.made = np.array([self.made.get(k, -1) for k in range(max(self.made, default=0) + 1)])
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        key = left << 32 | right
+        at = np.searchsorted(self.keys, key)
+        return np.where(self.keys[at] == key, self.ranks[at], NEVER)
+
+    def __call__(self, letters: np.ndarray, sizes: np.ndarray) -> list[tuple[int, ...]]:
+        """Ids of every word's parts after all merges.  ``letters`` holds the
+        letters' ids of all words, one after the other, and ``sizes`` how many
+        each word has.
+
+        Words that have equally many parts form the rows of ``parts`` (the part
+        that starts at each boundary) and ``near`` (the rank of merging it with
+        the next).  Each step takes one boundary from every row, so the rows
+        then join the words that had one part less from the start.
+        """
+        merged: list[tuple[int, ...]] = [()] * len(sizes)
+        starts = np.cumsum(sizes) - sizes
+        longest = int(sizes.max(initial=0))
+        word, parts, near = np.empty(0, np.int64), np.empty((0, longest), np.int64), np.empty((0, max(longest - 1, 0)), np.int64)
+        for size in range(longest, 0, -1):
+            new = np.flatnonzero(sizes == size)
+            fresh = letters[starts[new, None] + np.arange(size)]
+            word, parts = np.concatenate([word, new]), np.concatenate([parts, fresh])
+            near = np.concatenate([near, self.rank(fresh[:, :-1], fresh[:, 1:])])
+            row = np.arange(len(word))
+            k = near.argmin(1) if size > 1 else row * 0
+            lowest = near[row, k] if size > 1 else row * 0 + NEVER
+            for w, ids in zip(word[lowest == NEVER].tolist(), parts[lowest == NEVER].tolist()):
+                merged[w] = tuple(ids)
+            if size == 1:
+                break
+            going = lowest < NEVER
+            word, parts, near, k, row = word[going], parts[going], near[going], k[going], row[:going.sum()]
+            parts[row, k] = self.made[lowest[going]]
+            parts = parts[np.arange(size) != k[:, None] + 1].reshape(len(word), size - 1)
+            near = near[np.arange(size - 1) != k[:, None]].reshape(len(word), size - 2)
+            for side in (k - 1, k):
+                r = np.flatnonzero((side >= 0) & (side < size - 2))
+                near[r, side[r]] = self.rank(parts[r, side[r]], parts[r, side[r] + 1])
+        return merged
 
 
 def merge_long(text: str, bounds: list[int], ranks: dict[tuple[str, str], int]) -> list[str]:
-    """The same parts as ``merge``, for words of any length."""
+    """The parts of one word of any length after the same merges.  ``text``
+    between two successive ``bounds`` is one part; ``ranks`` orders the pairs
+    that may be merged."""
     after = dict(zip(bounds, bounds[1:]))
     before = dict(zip(bounds[1:], bounds))
 
@@ -112,36 +154,61 @@ class Coder:
         split = parts["pre_tokenizer"].get("pretokenizers", [{}])[0].get("pattern", {}).get("Regex", BYTE_LEVEL)
         self.words = regex.compile(split)
         self.steps = [s["type"] for s in (parts["normalizer"] or {}).get("normalizers", [])]
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.merges = Merges(self.ids, self.ranks)
+        # The id of each byte's letter within and at the end of a word.
+        self.inner, self.last = (np.array([self.ids[letter + end] for letter in self.letters]) for end in ("", self.end))
+        self._forget()
 
-    def _word(self, letters: str) -> tuple[int, ...]:
-        text, bounds = letters + self.end, list(range(len(letters) + 1))
-        bounds[-1] = len(text)
-        parts = (merge if len(letters) <= SHORT else merge_long)(text, bounds, self.ranks)
-        return tuple(map(self.ids.__getitem__, parts))
+    def _forget(self) -> None:
+        """Start anew with the special tokens, which are known by their id."""
+        self.known: dict[str | int, tuple[int, ...]] = {i: (i,) for i in self.special.values()}
 
-    def _plain(self, text: str) -> Iterator[tuple[int, ...]]:
-        """Ids of every word of a text without special tokens."""
+    def _split(self, text: str) -> list[str]:
+        """Words of a text without special tokens."""
         if not COMMON.fullmatch(text):
             if self.library.normalizer:
                 text = self.library.normalizer.normalize_str(text)
-            return (self._word(letters) for letters, _ in self.library.pre_tokenizer.pre_tokenize_str(text))
+            return [bytes(map(self.bytes.__getitem__, letters)).decode()
+                    for letters, _ in self.library.pre_tokenizer.pre_tokenize_str(text)]
         if "NFC" in self.steps:
             text = unicodedata.normalize("NFC", text)
         if "Lowercase" in self.steps:
             text = text.replace("Σ", "σ").lower()  # lower() alone knows a final sigma
-        words, known = self.words.findall(text), self.known
-        for word in {w for w in words if w not in known}:
-            known[word] = self._word("".join(map(self.letters.__getitem__, word.encode())))
-        return map(known.__getitem__, words)
+        return self.words.findall(text)
 
-    def encode(self, text: str) -> list[int]:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+    def _words(self, text: str) -> list[str | int]:
+        """Words of a text, and the ids of special tokens in it."""
         if not any(s in text for s in self.special):
-            return list(chain.from_iterable(self._plain(text)))
+            return self._split(text)
         pieces = regex.split("(" + "|".join(map(regex.escape, self.special)) + ")", text)
-        return [i for p in pieces for i in ([self.special[p]] if p in self.special else chain.from_iterable(self._plain(p)))]
+        return [w for p in pieces for w in ([self.special[p]] if p in self.special else self._split(p))]
+
+    def _learn(self, words: set[str]) -> None:
+        """Add the ids of ``words`` to the known ones."""
+        short = []
+        for word in words:
+            spelled = word.encode()
+            if len(spelled) <= SHORT:
+                short.append((word, spelled))
+                continue
+            text, bounds = "".join(map(self.letters.__getitem__, spelled)) + self.end, list(range(len(spelled) + 1))
+            bounds[-1] = len(text)
+            self.known[word] = tuple(map(self.ids.__getitem__, merge_long(text, bounds, self.ranks)))
+        if short:
+            words, spelled = zip(*short)
+            sizes = np.fromiter(map(len, spelled), np.int64)
+            values = np.frombuffer(b"".join(spelled), np.uint8)
+            letters, ends = self.inner[values], np.cumsum(sizes) - 1
+            letters[ends] = self.last[values[ends]]
+            self.known.update(zip(words, self.merges(letters, sizes)))
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Ids of every text."""
+        if len(self.known) > CACHED_WORDS:
+            self._forget()
+        split, known = list(map(self._words, texts)), self.known
+        self._learn({w for words in split for w in words if w not in known})
+        return [list(chain.from_iterable(map(known.__getitem__, words))) for words in split]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``: exactly the encoded one for byte-level
@@ -176,7 +243,7 @@ def coded_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
         for batch in batches:
             for part in short_batches(batch):
-                ids = [coder.encode(t or "") for t in part.column("text").to_pylist()]
+                ids = coder.encode([t or "" for t in part.column("text").to_pylist()])
                 ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.ListArray.from_arrays(ends, np.fromiter(chain.from_iterable(ids), np.int32)),

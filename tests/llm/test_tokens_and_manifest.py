@@ -7,6 +7,7 @@ import hashlib
 import os
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -38,11 +39,13 @@ def test_texts_are_coded_as_by_the_library(docs_of, name):
     assert bpe.coded_texts(docs_of([])).count() == 0
 
 
-def test_long_words_merge_in_the_same_order():
+def test_short_and_long_words_merge_in_the_same_order():
     ranks = {(a, b): k for k, (a, b) in enumerate([("a", "b"), ("b", "a"), ("ab", "ab"), ("a", "a"), ("b", "ab"), ("abab", "a")])}
-    for n in range(2 ** 9):
-        word = f"{n:09b}".replace("0", "a").replace("1", "b")
-        assert bpe.merge(word, list(range(10)), ranks) == bpe.merge_long(word, list(range(10)), ranks)
+    ids = {token: k for k, token in enumerate(sorted({"a", "b", *(a + b for a, b in ranks)}))}
+    words = [f"{n:b}".replace("0", "a").replace("1", "b") for n in range(2 ** 10)]
+    letters, sizes = np.array([ids[c] for w in words for c in w]), np.array(list(map(len, words)))
+    expected = [tuple(ids[p] for p in bpe.merge_long(w, list(range(len(w) + 1)), ranks)) for w in words]
+    assert bpe.Merges(ids, ranks)(letters, sizes) == expected
 
 
 def _aligned(text, a, b):
