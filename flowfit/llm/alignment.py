@@ -32,7 +32,8 @@ from flowfit.llm.bpe import byte_letters
 from flowfit.llm.common import saved, short_batches, written
 
 STRETCH = re.compile(r"(?<=\S) (?=\S)")
-CACHED_STRETCHES = 500_000
+CACHED_STRETCHES = 300_000
+STRETCHES_AT_ONCE = 5_000  # the tokenizers take some hundred bytes of memory for each letter of a text
 BROADCAST_GROUPS = 1_000_000
 SIZES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
@@ -83,8 +84,9 @@ class Aligner:
         stretches = [STRETCH.split(t) if t else [] for t in texts]
         new = {s for own in stretches for s in own if s not in self.known}
         # Only the first and the last stretch of a text can have more space around them.
-        if plain := [s for s in new if s == s.strip()]:
-            self._add(plain)
+        plain = [s for s in new if s == s.strip()]
+        for start in range(0, len(plain), STRETCHES_AT_ONCE):
+            self._add(plain[start:start + STRETCHES_AT_ONCE])
         for stretch in new:
             if stretch not in self.known:
                 self._add([stretch])
@@ -192,10 +194,14 @@ def aligned_texts(docs: DataFrame, byte_vocabulary: str | None = None, piece_mod
     table = scores.toPandas()
     shared = context.broadcast((dict(zip(table["group"], range(len(table)))), table[SIZES].to_numpy(np.int64)))
 
-    def total(groups: pd.Series) -> pd.DataFrame:
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _aligner.cache_clear()  # its memory is of more use here
         number, sizes = shared.value
-        return pd.DataFrame([sizes[[number[g] for g in own.split(";")]].sum(0) if own else sizes[:0].sum(0) for own in groups],
-                            columns=SIZES)
+        for batch in batches:
+            for part in short_batches(batch, "groups"):
+                totals = np.array([sizes[[number[g] for g in own.split(";")] if own else []].sum(0)
+                                   for own in part.column("groups").to_pylist()])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, totals.T.copy()), part.column("groups")],
+                                                 ["doc_id", *SIZES, "groups"])
 
-    totals = F.pandas_udf(total, ", ".join(f"{c} long" for c in SIZES))("groups").alias("totals")
-    return aligned.select("doc_id", totals, "groups").select("doc_id", "totals.*", "groups")
+    return aligned.mapInArrow(total, f"doc_id {id_type}, {', '.join(f'{c} long' for c in SIZES)}, groups string")

@@ -32,10 +32,10 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def short_batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batch`` in parts whose ``text`` has about LETTERS_AT_ONCE
+def short_batches(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in parts whose column ``text`` has about LETTERS_AT_ONCE
     letters in all, or one row if that is longer."""
-    letters = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    letters = pc.fill_null(pc.utf8_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(letters, dtype=np.int64) // LETTERS_AT_ONCE
     first = np.flatnonzero(np.diff(part, prepend=-1))
     for start, end in zip(first, [*first[1:], batch.num_rows]):
