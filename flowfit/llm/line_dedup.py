@@ -51,7 +51,7 @@ def _passage_windows(words: Column) -> Column:
             found = found & (F.get(h, i) < F.get(h, i - k)) & (F.get(h, i) <= F.get(h, i + k))
         return found
 
-    return let(F.transform(words, lambda w: F.xxhash64(F.trim(w, F.lit(SPACE)))), lambda h: F.transform(
+    return let(F.transform(words, lambda w: F.xxhash64(F.substring(w, 2, 2 ** 31 - 1))), lambda h: F.transform(
         F.filter(F.sequence(F.lit(0), F.greatest(F.size(h) - PASSAGE, F.lit(0))), lambda i: smallest(h, i)),
         lambda i: _window(F.slice(h, i + 1, PASSAGE), i, i + PASSAGE)))
 
