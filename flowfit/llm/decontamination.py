@@ -21,8 +21,10 @@ UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "ml", "l", "s", "min", "h", "km
          "euros", "dollars", "percent")
 NAME = r"(?<=[\p{L},;]\s)(\p{Lu}\p{Ll}+)"
 OPENING = r"(?<![\p{L}@])(\p{Lu}\p{Ll}+)"
-TOKEN = r"@\p{L}+(?:\s@\p{L}+)*|<?\p{L}+|\d+(?:[.,]\d+)*"
-WORD = r"\p{L}+|\d+(?:[.,]\d+)*"
+# A group repeated by *+ is matched in a loop; by * alone, each repetition takes
+# a part of the thread's stack, which long lists of names or numbers exhaust.
+TOKEN = r"@\p{L}+(?:\s@\p{L}+)*+|<?\p{L}+|\d+(?:[.,]\d+)*+"
+WORD = r"\p{L}+|\d+(?:[.,]\d+)*+"
 STOP = r"[^\p{L}\d]*?[.!?\n]"
 SHIFT = 3
 
@@ -88,9 +90,13 @@ def _readings(text: Column, width: int) -> Column:
     """For each window its hashes: with the words that open sentences as they
     are and, if that differs, as names.  Whether such a word is a name can turn
     on text around the question, so both are looked up."""
-    return let(_marked(text), lambda m: let(_names(m), lambda names: F.transform(
-        F.arrays_zip(_hashes(_opened(m), width).alias("a"), _hashes(_opened(m, names), width).alias("b")),
-        lambda w: F.array_distinct(F.array(w["a"], w["b"])))))
+    def both(plain: Column, named: Column) -> Column:
+        return F.when(plain == named, F.transform(_hashes(plain, width), lambda h: F.array(h))).otherwise(F.transform(
+            F.arrays_zip(_hashes(plain, width).alias("a"), _hashes(named, width).alias("b")),
+            lambda w: F.array_distinct(F.array(w["a"], w["b"]))))
+
+    return let(_marked(text), lambda m: let(_opened(m), lambda plain: let(
+        let(_names(m), lambda names: _opened(m, names)), lambda named: both(plain, named))))
 
 
 def _bare(words: Column) -> Column:
