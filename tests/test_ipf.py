@@ -10,7 +10,7 @@ from pyspark.errors import PythonException
 
 from flowfit.operators.ipf import fit_diagnostics, fit_strata, fitted_cells
 from flowfit.operators.ipf_distributed import fit_distributed
-from flowfit.operators.ipf_kernel import fit_stratum
+from flowfit.operators.ipf_kernel import ROWS_AT_ONCE, fit_in_parts, fit_stratum
 
 
 def aligned_rows(seed, outs, ins, age=0, sex="f"):
@@ -87,6 +87,15 @@ def test_destination_without_seed():
     assert np.allclose(cells.value, [30, 70])
 
 
+def test_large_strata_are_returned_in_parts():
+    zones = int(ROWS_AT_ONCE ** 0.5) + 1
+    pdf = _pdf(np.ones((zones, zones)).tolist(), [zones] * zones, [zones] * zones)
+    parts = list(fit_in_parts(pdf, {"age": 0}, "counts", 0.0, 1e-10, 10))
+    assert max(map(len, parts)) <= ROWS_AT_ONCE
+    assert sum((part.kind == "cell").sum() for part in parts) == zones ** 2
+    assert parts[-1].kind.tolist() == ["stat"]
+
+
 def test_slow_case_hits_the_cap():
     got = fit_stratum(_pdf([[1, 1], [1, 0]], [1, 1], [1, 1]), {"age": 0}, "counts", 0.0, 1e-10, 50)
     stat = got[got.kind == "stat"].iloc[0]
