@@ -7,8 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
-from flowfit.operators.ipf import fit_diagnostics, fit_strata, fitted_cells
+from flowfit.operators.ipf import fit_diagnostics, fit_strata, fitted_cells, unlisted_flow
 from flowfit.operators.ipf_distributed import fit_distributed
 from flowfit.operators.ipf_kernel import ROWS_AT_ONCE, fit_in_parts, fit_stratum
 
@@ -250,3 +251,20 @@ def test_many_zones_with_few_cells_fit_one_task(fill):
         seed = np.full((n, n), fill)
         seed[pairs.o, pairs.d] = values
         assert np.allclose(b * (a @ seed), ins)
+
+
+@pytest.mark.parametrize("limit", [10, 1000])
+def test_listed_cells_and_the_rest_of_the_flow(spark, limit):
+    rng = np.random.default_rng(5)
+    seed = np.where(rng.random((6, 8)) < 0.4, rng.integers(1, 9, (6, 8)), 0)
+    rows = aligned_rows(seed, rng.integers(1, 50, 6), rng.integers(1, 50, 8))
+    df = spark.createDataFrame(rows, SCHEMA)
+    fit = lambda **kw: fit_strata(df, "proportions", 0.01, max_iter=500, dense_limit=limit, **kw)
+    cells = lambda rows: {(r["origin"], r["destination"]): r["value"] for r in rows.where("kind = 'cell'").collect()}
+    whole, some = cells(fit()), cells(fit(listed_only=True))
+    assert len(whole) == 48 and some.keys() == {(r[1], r[2]) for r in rows if r[0] == "cell"}
+    assert some == pytest.approx({k: whole[k] for k in some}, rel=1e-9)
+    margins = df.where("kind = 'out'").withColumn("direction", F.col("kind"))
+    rest = unlisted_flow(fit(listed_only=True), margins).first()["unlisted"]
+    assert rest == pytest.approx(sum(v for k, v in whole.items() if k not in some), rel=1e-9)
+    assert unlisted_flow(fit(), margins).isEmpty()
