@@ -142,9 +142,11 @@ def group_sum_skip_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = od_history(spark, data_dir).where(F.col("year").between(2018, 2020))
-    return rows.groupBy(*CELL).agg(mean_strict("value").alias("mean_value"),
-                                   F.count_distinct("year").alias("years"))
+    first, last = 2018, 2020
+    rows = od_history(spark, data_dir).where(F.col("year").between(first, last))
+    # a flag per year instead of a distinct count, which would shuffle the rows twice
+    seen = [F.max((F.col("year") == year).cast("long")) for year in range(first, last + 1)]
+    return rows.groupBy(*CELL).agg(mean_strict("value").alias("mean_value"), sum(seen[1:], seen[0]).alias("years"))
 
 
 def distinct_strata(spark: SparkSession, data_dir: str) -> DataFrame:

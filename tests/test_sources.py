@@ -13,6 +13,7 @@ from flowfit.operators.reshape import tidy_components
 from flowfit.plans.release import release_long
 from flowfit.sources.csv import read_published_csv, scan_csv, sink_csv
 from flowfit.sources.staging import read_staged, reuse_or_build, stage_table
+from flowfit.sources.tables import SPLIT_BYTES, SPLIT_CONF, od_history
 from flowfit.sources.zipped import scan_zipped_csv
 
 # Invented release content for the tests.
@@ -157,3 +158,13 @@ def test_quoted_fields_equal_the_csv_module(spark, zipped):
                                   "file_id long, file_name string, content binary")
     rows = (scan_zipped_csv if zipped else scan_csv)(files).orderBy("age").collect()
     assert [(r.ladname21, r.internal_in_2020) for r in rows] == [(n, k + 0.5) for k, n in enumerate(names)]
+
+
+def test_a_task_scans_few_bytes_of_history(spark, small_dir):
+    before = spark.conf.get(SPLIT_CONF)
+    try:
+        for own, used in (("128m", str(SPLIT_BYTES)), ("1m", "1m")):
+            spark.conf.set(SPLIT_CONF, own)
+            assert od_history(spark, small_dir).columns and spark.conf.get(SPLIT_CONF) == used
+    finally:
+        spark.conf.set(SPLIT_CONF, before)
