@@ -268,3 +268,26 @@ def test_listed_cells_and_the_rest_of_the_flow(spark, limit):
     rest = unlisted_flow(fit(listed_only=True), margins).first()["unlisted"]
     assert rest == pytest.approx(sum(v for k, v in whole.items() if k not in some), rel=1e-9)
     assert unlisted_flow(fit(), margins).isEmpty()
+
+
+def test_a_fit_takes_little_more_memory_than_its_cells():
+    import tracemalloc
+
+    import pandas as pd
+    zones, n = 3000, 1_000_000
+    rng = np.random.default_rng(2)
+    origin, destination = rng.integers(0, zones, n), rng.integers(0, zones, n)
+    ends = pd.DataFrame({"kind": np.repeat(["out", "in"], zones), "origin": np.r_[:zones, np.full(zones, -1)],
+                         "destination": np.r_[np.full(zones, -1), :zones], "value": 1.0})
+
+    def parts():
+        yield ends
+        for i in range(0, n, 10_000):
+            some = slice(i, i + 10_000)
+            yield pd.DataFrame({"kind": "cell", "origin": origin[some], "destination": destination[some], "value": 1.0})
+
+    tracemalloc.start()
+    rows = sum(len(part) for part in fit_in_parts(parts(), {"age": 0}, "proportions", 0.0, 1e-6, 3))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == n + 1 and peak < 60 * n
