@@ -186,6 +186,23 @@ def test_distributed_folds_diverging_factors(spark):
     assert {tuple(r)[:5]: r.value for r in spread} == pytest.approx(one)
 
 
+def test_distributed_sweeps_share_spark_jobs(spark):
+    # Nearly separate pairs of zones: the fit needs hundreds of sweeps.
+    df = spark.createDataFrame(aligned_rows([[1, 0.01], [0.01, 1]], [90, 10], [10, 90]), SCHEMA)
+    context = spark.sparkContext
+
+    def jobs(sweeps):
+        context.setJobGroup(f"{sweeps} sweeps", "")
+        fit = fit_distributed(df, "counts", 1e-10, sweeps, ["age", "sex"]).collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        one_task = fit_strata(df, "counts", max_iter=sweeps).collect()
+        cells = lambda rows: {(r.origin, r.destination): r.value for r in rows if r.kind == "cell"}
+        assert cells(fit) == pytest.approx(cells(one_task))
+        return len(context.statusTracker().getJobIdsForGroup(f"{sweeps} sweeps"))
+
+    assert jobs(25) - jobs(5) < 20
+
+
 @settings(max_examples=20, deadline=None)
 @given(st.integers(0, 10_000), st.floats(0.2, 0.9))
 def test_sparse_and_dense_sweeps_agree(seed, density):
