@@ -18,12 +18,13 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, count
+from itertools import accumulate, chain, count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -151,6 +152,16 @@ def _group_scores(groups: DataFrame, files) -> DataFrame:
                     "n_links", "n_best", "count_sum"))
 
 
+def group_table(scores: pd.DataFrame) -> tuple[np.ndarray, np.ndarray] | None:
+    """Sorted hashes of the groups, and SIZES of each: a third of the memory
+    that a dictionary of the groups takes in every worker.  Hashes are enough
+    as every group that will be looked up is here; None if two of them agree."""
+    hashes = hash_array(scores["group"].to_numpy(object), categorize=False)
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    return None if (hashes[1:] == hashes[:-1]).any() else (hashes, scores[SIZES].to_numpy(np.int64)[order])
+
+
 def aligned_texts(docs: DataFrame, byte_vocabulary: str | None = None, piece_model: str | None = None,
                   broadcast_groups: int = BROADCAST_GROUPS) -> DataFrame:
     """Alignment of a byte-level BPE (A) and a SentencePiece model (B) for
@@ -186,21 +197,24 @@ def aligned_texts(docs: DataFrame, byte_vocabulary: str | None = None, piece_mod
     each = F.explode(F.split("groups", ";")).alias("group")
     scores = saved(_group_scores(aligned.where("groups != ''").select(each).groupBy("group").agg(
         F.count(F.lit(1)).alias("n")), files))
-    if scores.count() > broadcast_groups:
+    table = group_table(scores.toPandas()) if scores.count() <= broadcast_groups else None
+    if table is None:
         rows = saved(aligned.withColumn("row", F.monotonically_increasing_id()))
         sums = rows.select("row", each).join(scores, "group").groupBy("row").agg(*[F.sum(c).alias(c) for c in SIZES])
         return rows.join(sums, "row", "left").fillna(0, SIZES).select("doc_id", *SIZES, "groups")
 
-    table = scores.toPandas()
-    shared = context.broadcast((dict(zip(table["group"], range(len(table)))), table[SIZES].to_numpy(np.int64)))
+    shared = context.broadcast(table)
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _aligner.cache_clear()  # its memory is of more use here
-        number, sizes = shared.value
+        hashes, sizes = shared.value
         for batch in batches:
             for part in short_batches(batch, "groups"):
-                totals = np.array([sizes[[number[g] for g in own.split(";")] if own else []].sum(0)
-                                   for own in part.column("groups").to_pylist()])
+                found = [own.split(";") if own else [] for own in part.column("groups").to_pylist()]
+                at = np.searchsorted(hashes, hash_array(np.array([*chain(*found)], object), categorize=False))
+                upto = np.vstack([np.zeros((1, len(SIZES)), np.int64), sizes[at].cumsum(0)])
+                ends = np.cumsum([0, *map(len, found)])
+                totals = upto[ends[1:]] - upto[ends[:-1]]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, totals.T.copy()), part.column("groups")],
                                                  ["doc_id", *SIZES, "groups"])
 

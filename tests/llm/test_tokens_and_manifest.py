@@ -8,6 +8,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -90,6 +91,20 @@ def test_alignment_equals_brute_force(docs_of, broadcast_groups):
     assert alignment.aligned_texts(docs_of([])).count() == 0
 
 
+def test_scores_of_groups_take_little_memory():
+    scores = pd.DataFrame({"group": [f"{n},{n + 1}|{n}" for n in range(10_000)], **{c: range(10_000) for c in alignment.SIZES}})
+    hashes, sizes = alignment.group_table(scores)
+    assert hashes.nbytes + sizes.nbytes <= 56 * len(scores)
+    assert (np.diff(hashes.astype(object)) > 0).all() and sorted(sizes[:, 0]) == list(range(10_000))
+
+
+def test_groups_with_equal_hashes_are_joined(docs_of, monkeypatch):
+    docs = docs_of([(1, "one two two"), (2, None), (3, "three, two")])
+    usual = sorted(alignment.aligned_texts(docs).collect())
+    monkeypatch.setattr(alignment, "hash_array", lambda groups, categorize: np.zeros(len(groups), np.uint64))
+    assert sorted(alignment.aligned_texts(docs).collect()) == usual
+
+
 def _sha(*parts):
     return hashlib.sha256("".join(parts).encode()).hexdigest()
 
