@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from flowfit.operators import ipf_kernel
 from flowfit.operators.ipf import fit_diagnostics, fit_strata, fitted_cells, unlisted_flow
 from flowfit.operators.ipf_distributed import fit_distributed
 from flowfit.operators.ipf_kernel import ROWS_AT_ONCE, fit_in_parts, fit_stratum
@@ -220,6 +222,23 @@ def test_sparse_and_dense_sweeps_agree(seed, density):
     assert np.allclose(dense[r, c], sparse, rtol=1e-9, atol=1e-12)
 
 
+def test_nearly_empty_matrices_are_fitted_by_their_listed_cells(monkeypatch):
+    rng = np.random.default_rng(5)
+    seed = np.where(rng.random((600, 600)) < 0.01, rng.random((600, 600)), 0.0) + np.eye(600)
+    outs, ins = rng.integers(1, 50, 600), rng.integers(1, 50, 600)
+    stratum = pd.DataFrame(aligned_rows(seed, outs, ins), columns=["kind", "origin", "destination", "age", "sex", "value"])
+    x, sweeps, _ = ipf_kernel._fit_dense(seed, outs / outs.sum(), ins / ins.sum(), 1e-8, 500)
+
+    monkeypatch.setattr(ipf_kernel, "_fit_dense", None)  # a matrix would fail
+    monkeypatch.setattr(ipf_kernel, "CELLS_AT_ONCE", 1000)
+    fit = fit_stratum(stratum, {"age": 0, "sex": "f"}, "proportions", 0.0, 1e-8, 500)
+    cells = fit[fit["kind"] == "cell"]
+    fitted = np.zeros((600, 600))
+    fitted[cells["origin"].str[1:].astype(int), cells["destination"].str[1:].astype(int)] = cells["value"]
+    assert np.allclose(fitted, x * outs.sum(), rtol=1e-9, atol=1e-12)
+    assert fit[fit["kind"] == "stat"]["sweeps"].tolist() == [sweeps]
+
+
 @pytest.mark.parametrize("mode", ["counts", "proportions"])
 def test_factors_of_a_filled_seed_give_the_cells_of_its_matrix(spark, mode):
     rng = np.random.default_rng(3)
